@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiercast.functions.weights import WEIGHTS, exact_sum_parts, exact_sum_total
+from tiercast.session import materialize, spread
 
 CLUSTER = "hotel_cluster"
 POPULARITY_SET = 0
@@ -187,11 +188,13 @@ def rank_lookups(stats: DataFrame, plan: LookupPlan) -> DataFrame:
             .where(F.col("pos") <= max_k)
             .where(F.col("pos") <= k_of)
             .select("lookup_no", *plan.key_columns, "pos", "cluster",
-                    (F.col("rank_value").cast("double") / F.col("scale")).alias("score")))
+                    (F.col("rank_value").cast("double") / F.col("scale")).alias("score"),
+                    "rank_value", "scale"))
 
 
 def attach(requests: DataFrame, stats: DataFrame, ranked: DataFrame, plan: LookupPlan) -> DataFrame:
-    """Long-form lists per request: (id, lookup_no, group_no, pos, cluster, score)."""
+    """Long-form lists per request: (id, lookup_no, group_no, pos, cluster, score, rank_value,
+    scale); rank_value is the exact summed weight, score = rank_value / scale."""
     groups: list[str] = []
     for lk in plan.lookups:
         if lk.group_name not in groups:
@@ -207,13 +210,14 @@ def attach(requests: DataFrame, stats: DataFrame, ranked: DataFrame, plan: Looku
             absent_set = plan.set_no(lk.absent_keys, lk.absent_where)
             present = stats.where(F.col("set_no") == absent_set).select(*lk.absent_keys)
             req = req.join(present, list(lk.absent_keys), "left_anti")
-        look = ranked.where(F.col("lookup_no") == no).select(*lk.keys, "pos", "cluster", "score")
+        look = ranked.where(F.col("lookup_no") == no).select(*lk.keys, "pos", "cluster", "score",
+                                                              "rank_value", "scale")
         req = req.select("id", *lk.keys)
         joined = (req.crossJoin(F.broadcast(look)) if not lk.keys
                   else req.join(look, list(lk.keys), "inner"))
         parts.append(joined.select("id", F.lit(no).alias("lookup_no"),
                                    F.lit(groups.index(lk.group_name)).alias("group_no"),
-                                   "pos", "cluster", "score"))
+                                   "pos", "cluster", "score", "rank_value", "scale"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -248,21 +252,35 @@ def merge_first(grouped: DataFrame, n: int = 5, order: tuple[str, ...] = ("group
             .select("id", "pos", "cluster", "group_no", "lookup_no"))
 
 
+def build_lookups(history: DataFrame, plan: LookupPlan, name: str = "lookups") -> tuple[DataFrame, DataFrame]:
+    """Aggregate and rank once, writing both tables to the shared folder.
+
+    Returns (stats, ranked). With several lookups each request-side branch reads its own
+    partition of the written ranked table; without the write, every branch would rescan and
+    re-aggregate the history because its filter is pushed below the aggregation.
+    """
+    stats = aggregate_sets(spread(history), plan)
+    if len(plan.lookups) == 1 and not plan.lookups[0].absent_keys:
+        return stats, rank_lookups(stats, plan)
+    stats = materialize(stats, f"{name}_stats", ["set_no"])
+    ranked = materialize(rank_lookups(stats, plan), f"{name}_ranked", ["lookup_no"])
+    return stats, ranked
+
+
 def recommend(history: DataFrame, requests: DataFrame, lookups: list[Lookup],
-              group_cap: int = 10, n: int = 5) -> tuple[DataFrame, DataFrame]:
+              group_cap: int = 10, n: int = 5, name: str = "lookups") -> tuple[DataFrame, DataFrame]:
     """Run a list of lookups end to end. Returns (grouped long lists, merged top n)."""
     plan = LookupPlan(lookups)
-    stats = aggregate_sets(history, plan)
-    ranked = rank_lookups(stats, plan)
+    stats, ranked = build_lookups(history, plan, name)
     grouped = group_lists(attach(requests, stats, ranked, plan), plan, cap=group_cap)
     return grouped, merge_first(grouped, n=n)
 
 
-def tier_lists(history: DataFrame, requests: DataFrame, lookups: list[Lookup], cap: int = 10) -> DataFrame:
+def tier_lists(history: DataFrame, requests: DataFrame, lookups: list[Lookup], cap: int = 10,
+               name: str = "lookups") -> DataFrame:
     """The grouped lists of the lookups, one row per (id, group, entry):
     (id, group_no, pos, cluster, score)."""
     plan = LookupPlan(lookups)
-    stats = aggregate_sets(history, plan)
-    ranked = rank_lookups(stats, plan)
+    stats, ranked = build_lookups(history, plan, name)
     grouped = group_lists(attach(requests, stats, ranked, plan), plan, cap=cap)
     return grouped.select("id", "group_no", F.col("gpos").alias("pos"), "cluster", "score")

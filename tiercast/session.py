@@ -71,3 +71,25 @@ def stable_dir(spark: SparkSession, name: str, source: str) -> str:
     digest = hashlib.sha1(os.path.abspath(source).encode() if "://" not in source
                           else source.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/tables/{name}/{digest}"
+
+
+def materialize(df, name: str, partition_by: list[str] | None = None):
+    """Write `df` as parquet into a fresh folder of the shared directory and return the
+    written table. Used where one intermediate feeds several branches of a plan: the
+    branches then read it (with partition pruning and column pruning) instead of each
+    recomputing it, and a lost executor never forces the upstream stages to rerun."""
+    path = run_dir(df.sparkSession, name)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def spread(df):
+    """Repartition a scan that produced fewer splits than the cluster has cores (a small
+    table in one row group). Large inputs come in many splits and pass through untouched."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
