@@ -46,15 +46,21 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables: the cluster's `spark.checkpoint.dir`.
 
-    On a cluster this names shared storage that every executor can reach. The library
-    never invents a machine-local fallback; callers that run without one (tests, local
-    trials) must set it first.
+    On a cluster this names shared storage that every executor can reach, and the library
+    never invents a machine-local fallback there. Only a local-mode session without the
+    setting gets a fresh scratch folder of its own.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        # a single-machine session: its own scratch folder is as shared as it gets
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tiercast-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
