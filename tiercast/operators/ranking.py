@@ -133,7 +133,7 @@ def aggregate_sets(history: DataFrame, plan: LookupPlan) -> DataFrame:
             aggs += exact_sum_parts(F.col(f"v_{w}"), w)
         else:
             aggs.append(F.sum(f"v_{w}").alias(w))
-    aggs.append(F.count(F.lit(1)).alias("rows"))
+    aggs.append(F.count(F.lit(1)).alias("n_rows"))
     return (expanded.where(F.col(CLUSTER).isNotNull())
             .groupBy("set_no", *plan.key_columns, CLUSTER).agg(*aggs))
 
