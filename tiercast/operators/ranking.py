@@ -96,7 +96,14 @@ class LookupPlan:
                 for k in ks.keys:
                     if k not in self.key_columns:
                         self.key_columns.append(k)
-        self.weights = ["w0"] + sorted({lk.weight for lk in self.lookups} - {"w0"})
+        used = {lk.weight for lk in self.lookups}
+        if self.needs_popularity:
+            used.add("w0")
+        self.weights = sorted(used)
+
+    @property
+    def needs_popularity(self) -> bool:
+        return any(lk.order == "popularity" for lk in self.lookups)
 
     def set_no(self, keys: tuple[str, ...], where: str | None) -> int:
         return self.sets.index(KeySet(keys, where))
@@ -173,9 +180,12 @@ def rank_lookups(stats: DataFrame, plan: LookupPlan) -> DataFrame:
     scale = _case("lookup_no", {n: F.lit(float(WEIGHTS[lk.weight].scale)) for n, lk in enumerate(plan.lookups)})
     order_code = _case("lookup_no", {n: F.lit(lk.order) for n, lk in enumerate(plan.lookups)})
     k_of = _case("lookup_no", {n: F.lit(lk.k) for n, lk in enumerate(plan.lookups)})
-    pop = popularity(stats)
+    if plan.needs_popularity:
+        pop = popularity(stats)
+        per_lookup = per_lookup.join(F.broadcast(pop), F.col(CLUSTER) == F.col("pop_cluster"), "left")
+    else:
+        per_lookup = per_lookup.withColumn("pop", F.lit(0).cast("bigint"))
     ranked_input = (per_lookup
-                    .join(F.broadcast(pop), F.col(CLUSTER) == F.col("pop_cluster"), "left")
                     .select("lookup_no", *plan.key_columns, F.col(CLUSTER).alias("cluster"),
                             rank_value.alias("rank_value"), scale.alias("scale"),
                             order_code.alias("order_code"), F.col("pop")))
