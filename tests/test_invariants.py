@@ -128,3 +128,27 @@ def test_naive_bayes_equals_numpy(spark, data_root):
             scores[c] = float(np.dot(r[cols].to_numpy(dtype=float), np.log(theta)))
         best = max(scores.items(), key=lambda kv: (kv[1], -kv[0]))[0]
         assert best == row["cluster"]
+
+
+def test_tier_map_matches_brute_force(spark, data_root):
+    d = _dir(data_root)
+    lists = cascade.cascade_lists(spark.read.parquet(f"{d}/search_log.parquet"),
+                                  spark.read.parquet(f"{d}/search_requests.parquet")).collect()
+    req_ids = {r["id"] for r in spark.read.parquet(f"{d}/search_requests.parquet").select("id").collect()}
+    truth = {r["id"]: r["hotel_cluster"] for r in spark.read.parquet(f"{d}/request_truth.parquet").collect()
+             if r["id"] in req_ids}
+    by_list = {}
+    for r in sorted(lists, key=lambda r: (r["group_no"], r["id"], r["gpos"])):
+        by_list.setdefault((r["group_no"], r["id"]), []).append(r["cluster"])
+    expected = {}
+    for (g, i), clusters in by_list.items():
+        if i not in truth:
+            continue
+        top = list(dict.fromkeys(clusters))[:5]
+        rr = 1.0 / (top.index(truth[i]) + 1) if truth[i] in top else 0.0
+        expected.setdefault(cascade.CASCADE_TIERS[g], []).append(rr)
+    got = {r["tier"]: (r["requests"], r["map5"]) for r in cascade.tier_map(spark, d).collect()}
+    assert set(got) == set(expected)
+    for tier, rrs in expected.items():
+        assert got[tier][0] == len(rrs)
+        assert math.isclose(got[tier][1], sum(rrs) / len(rrs), abs_tol=1e-12)

@@ -128,13 +128,14 @@ def tier_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tier's own list scored by MAP@5 over the requests with truth it covers."""
     lists = cascade_lists(search_log(spark, data_dir), search_requests(spark, data_dir))
     truth = _truth(spark, data_dir)
+    # every covered (tier, request) keeps its first entry, so one pass over the first five
+    # distinct clusters both counts the covered requests and finds the booked cluster's rank
     top = ev.first_distinct(lists, ["group_no", "id"], ["gpos"])
-    covered = lists.select("group_no", "id").distinct().join(truth, "id")
-    hits = top.select("group_no", "id", F.col("cluster").alias("truth"), "pos")
+    hit = F.when(F.col("cluster") == F.col("truth"), F.lit(1.0) / F.col("pos")).otherwise(F.lit(0.0))
+    per_request = top.join(truth, "id").groupBy("group_no", "id").agg(F.max(hit).alias("rr"))
     names = F.element_at(F.array(*[F.lit(t) for t in CASCADE_TIERS]), F.col("group_no") + 1)
-    return (covered.join(hits, ["group_no", "id", "truth"], "left")
-            .withColumn("rr", F.coalesce(F.lit(1.0) / F.col("pos"), F.lit(0.0)))
-            .groupBy(names.alias("tier")).agg(F.count(F.lit(1)).alias("requests"), F.avg("rr").alias("map5")))
+    return per_request.groupBy(names.alias("tier")).agg(F.count(F.lit(1)).alias("requests"),
+                                                        F.avg("rr").alias("map5"))
 
 
 def list_size_hist(spark: SparkSession, data_dir: str) -> DataFrame:
