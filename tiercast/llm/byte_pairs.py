@@ -247,8 +247,11 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
             columns = {id_column: block.column("id"), "n_tokens": pa.array(np.diff(sums[ends], prepend=0)),
                        "ids_sha256": sha256(id_texts), "decoded_sha256": sha256(decoded)}
             if with_ids:
-                columns["ids"] = pa.array([[int(i) for i in t.split(b",") if i] for t in id_texts.to_pylist()],
-                                          pa.list_(pa.int32()))
+                numbers = np.fromstring(b",".join(codec.ids[i] for i, n in zip(known, counts) if n), np.int32, sep=",")
+                pieces = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)),
+                                                  pa.array(numbers))
+                columns["ids"] = pa.ListArray.from_arrays(
+                    pa.array(np.concatenate([[0], sums[ends]]).astype(np.int32)), pieces.take(kept).flatten())
                 columns["decoded"] = pa.array([t.decode("utf-8", "replace") for t in decoded.to_pylist()])
             yield pa.RecordBatch.from_pydict(columns)
 

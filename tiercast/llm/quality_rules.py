@@ -21,10 +21,10 @@ SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 # Very common words of each language.
 COMMON_WORDS = {
-    "en": ("the", "of", "and", "to", "in", "is", "that", "for"),
-    "fr": ("de", "la", "le", "et", "les", "des", "que", "un"),
-    "de": ("der", "die", "und", "den", "von", "zu", "das", "mit"),
-    "es": ("de", "la", "que", "el", "en", "y", "los", "se"),
+    "en": ("the", "of", "and", "to", "in"),
+    "fr": ("de", "la", "le", "et", "les"),
+    "de": ("der", "die", "und", "den", "von"),
+    "es": ("de", "la", "que", "el", "en"),
 }
 ALL_WORDS = tuple(dict.fromkeys(w for words in COMMON_WORDS.values() for w in words))
 CLASSES = ("small", "capital", "digit", "symbol", "other")
