@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiercast.llm.sides import sent_if_small
 from tiercast.session import materialize
 from tiercast.sources.tables import read_table
 
 # Distances of the words that a seed looks at, from its first word.
 MASKS = ((0, 1, 3, 4, 6), (0, 2, 3, 5, 6), (0, 1, 2, 5, 6))
 SPAN = 7
-# A side of up to this many rows (some 50 MB) is sent to all executors; a larger one is shuffled.
-SMALL_ROWS = 1_000_000
 STRETCH, AGREEING = 13, 0.8
 
 
@@ -39,11 +38,6 @@ def seed_rows(texts: DataFrame, name: str) -> DataFrame:
     return rows.select(name, at, F.explode(F.array(*masked)).alias("seed"))
 
 
-def sent_if_small(side: DataFrame) -> DataFrame:
-    """A written table, marked for broadcast if it has at most SMALL_ROWS rows."""
-    return F.broadcast(side) if side.count() <= SMALL_ROWS else side
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents (doc_id, text) that hold a stretch of a benchmark item (item_id, text).
 

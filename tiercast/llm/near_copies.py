@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tiercast.llm import text_blocks
+from tiercast.llm.sides import sent_if_small
 from tiercast.session import materialize
 from tiercast.sources.tables import read_table
 
@@ -218,14 +219,13 @@ def group_links(docs: DataFrame, members: DataFrame, groups: DataFrame) -> DataF
 
     Groups over PART are cut into parts and every two parts are compared in a task of their own.
     """
-    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts")).where("parts > 0")
+    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
-    units = (groups.join(sizes, "group").withColumn("part", part)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("group", "key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")))
     one_text = members.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    texts = (docs.select("doc_id", "text").dropDuplicates(["doc_id"])
-             .join(one_text.join(groups.select("key").distinct(), "key", "left_semi"), "doc_id").select("key", "text"))
+    units = materialize(groups.join(sizes, "group").join(one_text, "key").withColumn("part", part)
+                        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+                        .select("doc_id", "key", "group", F.least("part", "other").alias("i"),
+                                F.greatest("part", "other").alias("j")), "shingle_units")
 
     def compare(table: pa.Table) -> pa.Table:
         keys, sets = [], []
@@ -237,7 +237,8 @@ def group_links(docs: DataFrame, members: DataFrame, groups: DataFrame) -> DataF
         return pa.table({"a": pa.array([keys[a] for a, _ in pairs], pa.int64()),
                          "b": pa.array([keys[b] for _, b in pairs], pa.int64())})
 
-    return units.join(texts, "key").groupBy("group", "i", "j").applyInArrow(compare, "a long, b long")
+    return (docs.select("doc_id", "text").join(sent_if_small(units), "doc_id").groupBy("group", "i", "j")
+            .applyInArrow(compare, "a long, b long"))
 
 
 def components(links: DataFrame) -> DataFrame:
