@@ -31,7 +31,7 @@ SHINGLE = 5
 # Similarity from which texts link: 80 shared of 100.
 SHARED, OF = 80, 100
 BAND = 1.7
-SPARE = 10
+SPARE = 16
 # Rows of a group that are compared in one task; larger groups are cut into parts of this size.
 PART = 1024
 # Cost of a false meeting, in index rows, and the chance that two unrelated texts share a shingle.
@@ -119,7 +119,7 @@ def classes(docs: DataFrame) -> DataFrame:
 
 
 def segment_index(docs: DataFrame) -> DataFrame:
-    """The index: signature of a segment, key of the class, and whether the segment is empty.
+    """The index: signature of a segment, key of the class, and the band (negative: an empty segment).
 
     A text appears in its own size band, and in the next one if it may link to larger texts there.
     """
@@ -141,10 +141,10 @@ def segment_index(docs: DataFrame) -> DataFrame:
                     signatures, owners, empty = segment_signatures(
                         doc[mine], hashes[mine], np.flatnonzero(texts), segments, loose, int(band) + step)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(signatures.view(np.int64)), pa.array(keys[owners]), pa.array(empty)],
-                        ["signature", "key", "empty"])
+                        [pa.array(signatures.view(np.int64)), pa.array(keys[owners]),
+                         pa.array(np.where(empty, -1, 1) * (int(band) + step + 1))], ["signature", "key", "band"])
 
-    return docs.select("text").mapInArrow(index, "signature long, key long, empty boolean")
+    return docs.select("text").mapInArrow(index, "signature long, key long, band long")
 
 
 def segment_signatures(doc: np.ndarray, hashes: np.ndarray, texts: np.ndarray, segments: int, loose: int,
@@ -173,11 +173,21 @@ def meetings(index: DataFrame) -> DataFrame:
     same = Window.partitionBy("signature")
     met = (index.withColumns({"group": F.min("key").over(same), "last": F.max("key").over(same),
                               "n": F.count("*").over(same)}).where(F.col("group") < F.col("last")))
-    common = Window.partitionBy("key").orderBy(F.desc("empty"), F.desc("n"), "signature")
+    common = Window.partitionBy("key", F.abs("band")).orderBy(F.col("band") > 0, F.desc("n"), "signature")
     return (met.withColumn("rank", F.row_number().over(common)).where(F.col("rank") > SPARE)
             .select("group", "key").distinct())
 
 
+def merged(groups: DataFrame) -> DataFrame:
+    """The groups with each put into the first group that the text it is named after is in.
+
+    Near copies meet in many segments under a few names; this way most of them stand in one group
+    and their texts travel once. A group only gains members, so no link is lost.
+    """
+    into = groups.groupBy(F.col("key").alias("group")).agg(F.min("group").alias("into"))
+    return (groups.join(into, "group", "left").select(F.least("group", "into").alias("group"), "key").distinct())
+
+
 def linked(sets: list[np.ndarray]) -> np.ndarray:
     """Which pairs of shingle sets link, as a matrix."""
     sizes = np.array([len(s) for s in sets], np.int64)
@@ -275,7 +285,8 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     row without a doc_id joins only rows of equal shingles.
     """
     members = materialize(classes(docs), "shingle_classes")
-    groups = materialize(meetings(segment_index(docs)), "shingle_groups")
+    met = materialize(meetings(segment_index(docs)), "shingle_meetings")
+    groups = materialize(merged(merged(met)), "shingle_groups")
     found = components(group_links(docs, members, groups))
     placed = (members.join(found, "key", "left")
               .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "key"))))
