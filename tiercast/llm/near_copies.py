@@ -1,11 +1,11 @@
 """Group near copies: an exact Jaccard join on word shingles by partitioning their universe.
 
 Shingles are hashed into segments, as many as the texts' size band needs: if two texts are
-similar enough, their sets differ in so few shingles that at least `SPARE` + 1 units of segments
-agree (pigeonhole). A segment that may differ by one shingle counts two units but needs its
+similar enough, their sets differ in so few shingles that more units of segments agree than the
+band can spare (pigeonhole). A segment that may differ by one shingle counts two units but needs its
 one-deletion neighbourhood in the index, so each band takes the mix of segments that costs least.
-Each text may leave out its `SPARE` most frequent segments, which drops those that common
-passages fill. Texts that still meet in a segment are compared exactly.
+Each text leaves out its most frequent segments, as many as the band can spare, which drops those
+that common passages fill. Texts that still meet in a segment are compared exactly.
 
 Texts with equal shingle sets are one class and are compared once. Within a group of texts that
 meet, only the links needed to connect them are returned, never all pairs.
@@ -31,7 +31,7 @@ SHINGLE = 5
 # Similarity from which texts link: 80 shared of 100.
 SHARED, OF = 80, 100
 BAND = 1.7
-SPARE = 16
+SPARE, SPARE_SHARE = 12, 0.2
 # Rows of a group that are compared in one task; larger groups are cut into parts of this size.
 PART = 1024
 # Cost of a false meeting, in index rows, and the chance that two unrelated texts share a shingle.
@@ -52,10 +52,15 @@ def most_different(largest: int) -> int:
     return (OF - SHARED) * 2 * largest // (OF + SHARED)
 
 
+def spare(band: int) -> int:
+    """How many segments each text of a band may leave out."""
+    return SPARE + int(SPARE_SHARE * most_different(int(band_start(np.array(band + 1))) - 1))
+
+
 def allocation(band: int) -> tuple[int, int]:
     """Number of segments of a band, and how many of them get one-deletion neighbourhoods."""
     largest = int(band_start(np.array(band + 1))) - 1
-    units = most_different(largest) + 1 + SPARE
+    units = most_different(largest) + 1 + spare(band)
     best = None
     for loose in range(units // 2 + 1):
         segments = units - loose
@@ -63,7 +68,7 @@ def allocation(band: int) -> tuple[int, int]:
         rows = segments + loose * load
         # a segment of few shingles is met by chance; a neighbourhood drops one more of them
         chance = (segments - loose) * math.exp(-load * (1 - CHANCE)) + loose * math.exp(-(load - 1) * (1 - CHANCE))
-        cost = rows + MEETING_COST * max(0.0, chance - SPARE) / segments
+        cost = rows + MEETING_COST * max(0.0, chance - spare(band)) / segments
         if best is None or cost < best[0]:
             best = (cost, segments, loose)
         if loose and load > 64:
@@ -170,11 +175,14 @@ def segment_signatures(doc: np.ndarray, hashes: np.ndarray, texts: np.ndarray, s
 
 def meetings(index: DataFrame) -> DataFrame:
     """Groups of classes that may link: (group, key), each class with all it has to be compared to."""
+    # bands are counted from 1 here; the last one holds sets larger than any text
+    spared = [0] + [spare(band) for band in range(40)]
     same = Window.partitionBy("signature")
     met = (index.withColumns({"group": F.min("key").over(same), "last": F.max("key").over(same),
                               "n": F.count("*").over(same)}).where(F.col("group") < F.col("last")))
     common = Window.partitionBy("key", F.abs("band")).orderBy(F.col("band") > 0, F.desc("n"), "signature")
-    return (met.withColumn("rank", F.row_number().over(common)).where(F.col("rank") > SPARE)
+    return (met.withColumn("rank", F.row_number().over(common))
+            .where(F.col("rank") > F.get(F.lit(spared), F.abs("band")))
             .select("group", "key").distinct())
 
 
