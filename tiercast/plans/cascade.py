@@ -147,7 +147,9 @@ def list_size_hist(spark: SparkSession, data_dir: str) -> DataFrame:
                                      F.count_distinct("cluster").alias("distinct"))
     sized = requests.select("id").join(per_id, "id", "left").fillna(0, ["size", "distinct"])
     bucket = F.when(F.col("size") > 5, F.lit(">5")).otherwise(F.col("size").cast("string"))
-    hist = sized.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("requests"))
+    counts = sized.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("requests"))
+    buckets = spark.createDataFrame([(b,) for b in ("0", "1", "2", "3", "4", "5", ">5")], "bucket string")
+    hist = buckets.join(counts, "bucket", "left").fillna(0, ["requests"])
     under5 = sized.agg(F.count(F.when(F.least(F.col("distinct"), F.lit(5)) < 5, 1)).alias("requests")) \
         .select(F.lit("under5").alias("bucket"), "requests")
     return hist.unionByName(under5)

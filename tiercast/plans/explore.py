@@ -293,8 +293,13 @@ def row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_split(spark: SparkSession, data_dir: str, weights: tuple[float, float] = (0.9, 0.1),
                  seed: int = 1234) -> DataFrame:
-    """Seeded random 0.9 / 0.1 split of all rows; writes both parts and counts them."""
-    train, test = search_log(spark, data_dir).randomSplit(list(weights), seed)
+    """Seeded random 0.9 / 0.1 split of all rows; writes both parts and counts them.
+
+    A row's part follows from its stable id and the seed, so it is the same on any cluster."""
+    draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_000)) / 1_000_000
+    rows = with_row_ids(search_log(spark, data_dir)).withColumn("_draw", draw)
+    first = F.col("_draw") < weights[0] / sum(weights)
+    train, test = (rows.where(c).drop("id", "_draw") for c in (first, ~first))
     out = run_dir(spark, "random_split")
     parts = []
     for name, part in [("train", train), ("test", test)]:

@@ -35,7 +35,7 @@ def split(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(training rows, holdout rows). The known-user test is a left semi join on user_id:
     each side is shuffled once by user, never collected."""
     train = log.where(is_training())
-    users = train.select("user_id").where(F.col("user_id").isNotNull())
+    users = train.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     holdout = log.where(is_holdout_candidate()).join(users, "user_id", "left_semi")
     return train, holdout.select(*log.columns)
 
