@@ -61,6 +61,16 @@ def month_weight_booking(ts: Column | str = "date_time", booking: Column | str =
     return m * m * m * booking_factor(booking)
 
 
+def month_weight_from_start(ts: Column | str = "date_time") -> Column:
+    """Months since January 2013, the first month of the log."""
+    return month_weight(ts) - 13
+
+
+def month_square_booking(ts: Column | str = "date_time", booking: Column | str = "is_booking") -> Column:
+    m = month_weight_from_start(ts)
+    return m * m * booking_factor(booking, 30, 176)
+
+
 def discounted(booking: Column | str = "is_booking", click_share_per_mille: int = 150) -> Column:
     """1 for a booking, click_share/1000 for a click, scaled by 1000."""
     booking = F.col(booking) if isinstance(booking, str) else booking
@@ -86,6 +96,9 @@ WEIGHT_EXPRS = {
     "w2": lambda: w2(),
     "m": lambda: month_weight(),
     "m3": lambda: month_weight_booking(),
+    "q": lambda: month_weight_from_start(),
+    "q2": lambda: month_square_booking(),
+    "b556": lambda: booking_factor("is_booking", 300, 556),
     "rows": lambda: F.lit(1).cast("bigint"),
     "bookings": lambda: F.col("is_booking").cast("bigint"),
     "disc150": lambda: discounted(click_share_per_mille=150),
@@ -98,12 +111,23 @@ WEIGHTS = {
     "w2": Weight("w2", 1),
     "m": Weight("m", 1),
     "m3": Weight("m3", 1),
+    "q": Weight("q", 1),
+    "q2": Weight("q2", 10),
+    "b556": Weight("b556", 100),
     "rows": Weight("rows", 1),
     "bookings": Weight("bookings", 1),
     "disc150": Weight("disc150", 1000),
     "disc167": Weight("disc167", 1000),
 }
 
+# Three ways to weigh the history: by day, by month, and by the square of the months since
+# the log began. Each gives the recency, recency-booking and booking weights of the lookups.
+FORMULAS = {
+    "day": {w: WEIGHTS[w] for w in ("w0", "w1", "w2")},
+    "month": {"w0": WEIGHTS["m"], "w1": WEIGHTS["m3"], "w2": WEIGHTS["w2"]},
+    "month_square": {"w0": WEIGHTS["q"], "w1": WEIGHTS["q2"], "w2": WEIGHTS["b556"]},
+}
+
 
 def exact_sum_parts(value: Column, name: str) -> list[Column]:
     """Aggregates whose recombination (`exact_sum_total`) is the exact sum of `value`.

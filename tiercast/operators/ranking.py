@@ -31,7 +31,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiercast.functions.weights import WEIGHTS, exact_sum_parts, exact_sum_total
+from tiercast.functions.weights import WEIGHTS, Weight, exact_sum_parts, exact_sum_total
 from tiercast.session import materialize, spread
 
 CLUSTER = "hotel_cluster"
@@ -79,9 +79,11 @@ class KeySet:
 
 @dataclass
 class LookupPlan:
-    """Key sets and weight columns needed by a list of lookups."""
+    """Key sets and weight columns needed by a list of lookups. `formulas` says how each
+    weight name is computed, so the same lookups can be ranked by other weights."""
 
     lookups: list[Lookup]
+    formulas: dict[str, Weight] = field(default_factory=lambda: WEIGHTS)
     sets: list[KeySet] = field(default_factory=list)
     key_columns: list[str] = field(default_factory=list)
     weights: list[str] = field(default_factory=list)
@@ -118,7 +120,7 @@ def aggregate_sets(history: DataFrame, plan: LookupPlan) -> DataFrame:
     prepared = history.select(
         *[F.col(k) for k in plan.key_columns],
         F.col(CLUSTER),
-        *[WEIGHTS[w].expr().alias(f"v_{w}") for w in plan.weights],
+        *[plan.formulas[w].expr().alias(f"v_{w}") for w in plan.weights],
         *[F.expr(ks.where).alias(f"f_{i}") for i, ks in enumerate(plan.sets) if ks.where],
     )
     members = []
@@ -136,7 +138,7 @@ def aggregate_sets(history: DataFrame, plan: LookupPlan) -> DataFrame:
         F.col(CLUSTER), *[F.col(f"v_{w}") for w in plan.weights])
     aggs: list[Column] = []
     for w in plan.weights:
-        if WEIGHTS[w].big:
+        if plan.formulas[w].big:
             aggs += exact_sum_parts(F.col(f"v_{w}"), w)
         else:
             aggs.append(F.sum(f"v_{w}").alias(w))
@@ -145,9 +147,9 @@ def aggregate_sets(history: DataFrame, plan: LookupPlan) -> DataFrame:
             .groupBy("set_no", *plan.key_columns, CLUSTER).agg(*aggs))
 
 
-def weight_total(w: str) -> Column:
+def weight_total(w: str, formulas: dict[str, Weight]) -> Column:
     """The exact summed weight of an aggregated row, as DECIMAL(38,0)."""
-    if WEIGHTS[w].big:
+    if formulas[w].big:
         return exact_sum_total(w)
     return F.col(w).cast("decimal(38,0)")
 
@@ -176,8 +178,8 @@ def rank_lookups(stats: DataFrame, plan: LookupPlan) -> DataFrame:
         by_set.setdefault(plan.set_no(lk.keys, lk.history_where), []).append(no)
     per_lookup = stats.where(F.col("set_no").isin(list(by_set))).withColumn(
         "lookup_no", F.explode(_case("set_no", {s: F.array(*[F.lit(n) for n in ns]) for s, ns in by_set.items()})))
-    rank_value = _case("lookup_no", {n: weight_total(lk.weight) for n, lk in enumerate(plan.lookups)})
-    scale = _case("lookup_no", {n: F.lit(float(WEIGHTS[lk.weight].scale)) for n, lk in enumerate(plan.lookups)})
+    rank_value = _case("lookup_no", {n: weight_total(lk.weight, plan.formulas) for n, lk in enumerate(plan.lookups)})
+    scale = _case("lookup_no", {n: F.lit(float(plan.formulas[lk.weight].scale)) for n, lk in enumerate(plan.lookups)})
     order_code = _case("lookup_no", {n: F.lit(lk.order) for n, lk in enumerate(plan.lookups)})
     k_of = _case("lookup_no", {n: F.lit(lk.k) for n, lk in enumerate(plan.lookups)})
     if plan.needs_popularity:

@@ -11,30 +11,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tiercast.functions.weights import WEIGHTS, Weight
 from tiercast.operators import evaluate as ev
 from tiercast.operators.ranking import LookupPlan, attach, build_lookups, group_lists, merge_first
 from tiercast.plans import sinks
 from tiercast.plans.tiers import (CASCADE, CASCADE_TIERS, TIER_A_SQL, TIER_B_SQL, TIER_C0_SQL, TIER_C_SQL,
                                   TIER_D_SQL, TIER_E0_SQL, TIER_E_SQL, TIER_F_SQL)
-from tiercast.session import run_dir
+from tiercast.session import materialize, run_dir
 from tiercast.sources.tables import request_truth, search_log, search_requests
 
 SCALE_W1 = 365 ** 3
 
 
-def cascade_lists(history: DataFrame, requests: DataFrame) -> DataFrame:
+def cascade_lists(history: DataFrame, requests: DataFrame, formulas: dict[str, Weight] = WEIGHTS) -> DataFrame:
     """Each tier's list per request (at most 10 entries, pos order):
     (id, group_no, lookup_no, gpos, cluster, score, rank_value, scale); group_no indexes
     CASCADE_TIERS."""
-    plan = LookupPlan(CASCADE)
+    plan = LookupPlan(CASCADE, formulas)
     stats, ranked = build_lookups(history, plan, "cascade")
     return group_lists(attach(requests, stats, ranked, plan), plan, cap=10)
 
 
-def cascade_recommendations(history: DataFrame, requests: DataFrame) -> DataFrame:
+def cascade_recommendations(history: DataFrame, requests: DataFrame,
+                            formulas: dict[str, Weight] = WEIGHTS) -> DataFrame:
     """(id, pos, cluster, group_no): the tiers' lists concatenated in order, later repeats
     dropped, first five kept."""
-    return merge_first(cascade_lists(history, requests), n=5).select("id", F.col("pos").cast("int"), "cluster",
+    return merge_first(cascade_lists(history, requests, formulas), n=5).select("id", F.col("pos").cast("int"), "cluster",
                                                                      "group_no")
 
 
@@ -51,17 +53,21 @@ def recommend_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
-def recommend_reordered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five clusters per request by the total score each cluster earns over the first five
-    entries of every tier. Totals are summed exactly in units of 1/365^3."""
-    lists = cascade_lists(search_log(spark, data_dir), search_requests(spark, data_dir))
+def top_by_total(lists: DataFrame, by: list[str]) -> DataFrame:
+    """(by, cluster, exact, pos): per group the five clusters with the largest total score over
+    the first five entries of every tier. Totals are summed exactly in units of 1/365^3."""
     exact = (F.col("rank_value") * (F.lit(float(SCALE_W1)) / F.col("scale")).cast("decimal(38,0)"))
     totals = (lists.where(F.col("gpos") <= 5)
-              .groupBy("id", "cluster").agg(F.sum(exact.cast("decimal(38,0)")).alias("exact")))
-    w = Window.partitionBy("id").orderBy(F.col("exact").desc(), F.col("cluster").asc())
-    return (totals.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= 5)
-            .select("id", F.col("pos").cast("int"), "cluster",
-                    (F.col("exact").cast("double") / F.lit(float(SCALE_W1))).alias("total")))
+              .groupBy(*by, "cluster").agg(F.sum(exact.cast("decimal(38,0)")).alias("exact")))
+    w = Window.partitionBy(*by).orderBy(F.col("exact").desc(), F.col("cluster").asc())
+    return totals.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= 5)
+
+
+def recommend_reordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five clusters per request by the total score each cluster earns over all tiers."""
+    lists = cascade_lists(search_log(spark, data_dir), search_requests(spark, data_dir))
+    return top_by_total(lists, ["id"]).select(
+        "id", F.col("pos").cast("int"), "cluster", (F.col("exact").cast("double") / F.lit(float(SCALE_W1))).alias("total"))
 
 
 def _truth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,14 +111,18 @@ def multiclass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 ABLATION_PREFIXES = ["none", "A", "AB", "ABC0", "ABC0C", "ABC0CD", "ABC0CDE0", "ABC0CDE0E", "all"]
 
 
-def tier_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MAP@5 of the cascade cut after each tier, all prefixes in one plan: every list entry
-    is copied into the prefixes that include its tier and merged per (prefix, id)."""
-    lists = cascade_lists(search_log(spark, data_dir), search_requests(spark, data_dir))
-    truth = _truth(spark, data_dir)
-    n_tiers = len(CASCADE_TIERS)
-    per_prefix = lists.withColumn("prefix_no", F.explode(F.sequence(F.col("group_no") + 1, F.lit(n_tiers))))
-    merged = ev.first_distinct(per_prefix.repartition("id"), ["prefix_no", "id"], ["group_no", "gpos"])
+def by_prefix(lists: DataFrame) -> DataFrame:
+    """Every list entry copied into the tier prefixes that include its tier."""
+    return lists.withColumn("prefix_no", F.explode(F.sequence(F.col("group_no") + 1, F.lit(len(CASCADE_TIERS)))))
+
+
+def ordered_prefixes(lists: DataFrame) -> DataFrame:
+    """(prefix_no, id, pos, cluster): the ordered merge of each tier prefix."""
+    return ev.first_distinct(by_prefix(lists).repartition("id"), ["prefix_no", "id"], ["group_no", "gpos"])
+
+
+def score_prefixes(spark: SparkSession, merged: DataFrame, truth: DataFrame) -> DataFrame:
+    """(prefix, requests, map5) over all requests with truth; a request without a list scores 0."""
     prefixes = spark.range(len(ABLATION_PREFIXES)).select(
         F.col("id").cast("int").alias("prefix_no"),
         F.element_at(F.array(*[F.lit(p) for p in ABLATION_PREFIXES]), F.col("id").cast("int") + 1).alias("prefix"))
@@ -124,6 +134,23 @@ def tier_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
                                          F.coalesce(F.avg("rr"), F.lit(0.0)).alias("map5")))
 
 
+def tier_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAP@5 of the cascade cut after each tier, all prefixes in one plan."""
+    lists = cascade_lists(search_log(spark, data_dir), search_requests(spark, data_dir))
+    return score_prefixes(spark, ordered_prefixes(lists), _truth(spark, data_dir))
+
+
+def tier_ablation_reordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAP@5 of each tier prefix when clusters are ordered by the score they sum up over the
+    prefix's tiers, next to the ordered merge of the same tiers."""
+    lists = materialize(cascade_lists(search_log(spark, data_dir), search_requests(spark, data_dir)),
+                        "tier_ablation_reordered")
+    truth = _truth(spark, data_dir)
+    summed = score_prefixes(spark, top_by_total(by_prefix(lists), ["prefix_no", "id"]), truth)
+    ordered = score_prefixes(spark, ordered_prefixes(lists), truth)
+    return summed.join(ordered.select("prefix", F.col("map5").alias("ordered_map5")), "prefix")
+
+
 def tier_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tier's own list scored by MAP@5 over the requests with truth it covers."""
     lists = cascade_lists(search_log(spark, data_dir), search_requests(spark, data_dir))
@@ -165,8 +192,8 @@ def write_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1000 requests with the smallest ids and their clusters, as a small CSV file."""
-    joined = sinks.joined_clusters(_cascade_table(spark, data_dir))
-    sample = joined.orderBy("id").limit(1000)
+    first = search_requests(spark, data_dir).orderBy("id").limit(1000)
+    sample = sinks.joined_clusters(cascade_recommendations(search_log(spark, data_dir), first)).orderBy("id")
     path = f"{run_dir(spark, 'sample_export')}/sample"
     sinks.write_csv(sample, path, files=1)
     return spark.read.csv(path, header=True, schema="id BIGINT, clusters STRING")

@@ -281,7 +281,7 @@ def with_row_ids(df: DataFrame) -> DataFrame:
     base = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     files = df.select(F.col("_metadata.file_path").alias("_file")).distinct()
     ranked = files.select("_file", (F.row_number().over(Window.orderBy("_file")) - 1).alias("_file_no"))
-    return (base.join(F.broadcast(ranked), "_file")
+    return (base.join(ranked, "_file")
             .withColumn("id", F.shiftleft(F.col("_file_no").cast("bigint"), 40) + F.col("_row"))
             .drop("_file", "_row", "_file_no"))
 

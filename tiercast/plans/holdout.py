@@ -8,14 +8,17 @@ the second by MAP@5.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.functions.dates import parse_stay_date
+from tiercast.functions.weights import FORMULAS, Weight
 from tiercast.operators.evaluate import map_at_5 as map5_of
 from tiercast.operators.evaluate import reciprocal_ranks
 from tiercast.plans import sinks
-from tiercast.session import run_dir
+from tiercast.session import materialize, run_dir
 from tiercast.sources.tables import REQUEST_COLUMNS, request_truth, search_log, search_requests
 
 
@@ -62,18 +65,28 @@ def known_users(spark: SparkSession, data_dir: str) -> DataFrame:
                           "srch_destination_id", "hotel_market", "hotel_cluster")
 
 
-def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the cascade on the training part, recommend for every holdout row and report
-    MAP@5 against the row's own cluster. The holdout is written with its ids first so the
-    ids stay fixed however often the plan reads it."""
+def score_formulas(log: DataFrame, formulas: dict[str, dict[str, Weight]], name: str) -> DataFrame:
+    """(formula, requests, map5): the cascade trained on the early part of the log under each
+    weight formula and scored on the holdout rows. The holdout is written with its ids first,
+    so the ids stay fixed however often a plan reads it."""
     from tiercast.plans.cascade import cascade_recommendations
 
-    train, holdout = split(search_log(spark, data_dir))
-    out = run_dir(spark, "evaluate_holdout")
-    requests = sinks.write_parquet(holdout.withColumn("id", F.monotonically_increasing_id()), f"{out}/holdout")
-    recs = cascade_recommendations(train, requests)
+    train, holdout = split(log)
+    requests = materialize(holdout.withColumn("id", F.monotonically_increasing_id()), name)
     truth = requests.select("id", F.col("hotel_cluster").alias("truth"))
-    return map5_of(reciprocal_ranks(recs, truth)).select("requests", "map5")
+    scores = [map5_of(reciprocal_ranks(cascade_recommendations(train, requests, weights), truth))
+              .select(F.lit(formula).alias("formula"), "requests", "map5") for formula, weights in formulas.items()]
+    return reduce(DataFrame.unionByName, scores)
+
+
+def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAP@5 of the cascade on the chronological holdout."""
+    return score_formulas(search_log(spark, data_dir), {"day": FORMULAS["day"]}, "evaluate_holdout").drop("formula")
+
+
+def weight_formula_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAP@5 on the chronological holdout under each way to weigh the history, to choose one."""
+    return score_formulas(search_log(spark, data_dir), FORMULAS, "weight_formula_map")
 
 
 def attach_truth(spark: SparkSession, data_dir: str) -> DataFrame:
