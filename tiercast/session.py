@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,20 @@ def apply_recommended_conf(spark: SparkSession) -> None:
             pass
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """Hold a runtime setting for the length of a `with` block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables: the cluster's `spark.checkpoint.dir`.
 
