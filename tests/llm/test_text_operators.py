@@ -68,21 +68,37 @@ def test_quality_counts_equal_plain_ones(docs):
     assert quality_rules.judge_quality(docs.limit(0)).count() == 0
 
 
-def test_near_copies_equal_all_pairs(docs):
+def grouped_by_all_pairs(texts):
+    """Size of each text's shingle set and the first text that links lead to, by comparing all pairs."""
     def shingles(text):
         words = WORD.findall((text or "").lower())
         return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
-    sets = [shingles(t) for t in TEXTS]
+    sets = [shingles(t) for t in texts]
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets)
+             if a and b and 100 * len(a & b) >= 80 * len(a | b)]
     group = list(range(len(sets)))
     for _ in sets:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                    group[i] = group[j] = min(group[i], group[j])
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    return {(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
+
+
+def test_near_copies_equal_all_pairs(docs):
     got = {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in near_copies.group_near_copies(docs).collect()}
-    want = {(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
-    assert got == want | {(None, len(sets[0]), 0)}
+    want = grouped_by_all_pairs(TEXTS)
+    assert got == want | {(None, next(n for i, n, _ in want if i == 0), 0)}
+
+
+def test_short_near_copies_equal_all_pairs(spark):
+    texts = []
+    for length in range(8, 19):
+        for i in range(10):
+            words = [f"w{length}x{i}x{k}" for k in range(length)]
+            texts += [" ".join(words), " ".join([*words, "added"]), " ".join([*words[:-1], "changed"])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {tuple(r) for r in near_copies.group_near_copies(rows).collect()}
+    assert got == grouped_by_all_pairs(texts)
 
 
 def test_later_copies_of_long_passages_go(spark):

@@ -1,11 +1,10 @@
 """Group near copies: an exact Jaccard join on word shingles by partitioning their universe.
 
 Shingles are hashed into segments, as many as the texts' size band needs: if two texts are
-similar enough, their sets differ in so few shingles that more units of segments agree than the
-band can spare (pigeonhole). A segment that may differ by one shingle counts two units but needs its
-one-deletion neighbourhood in the index, so each band takes the mix of segments that costs least.
-Each text leaves out its most frequent segments, as many as the band can spare, which drops those
-that common passages fill. Texts that still meet in a segment are compared exactly.
+similar enough, their sets differ in so few shingles that more segments agree than the band can
+spare (pigeonhole); one that is empty in both agrees too. Each text leaves out its most frequent
+segments, as many as the band can spare, which drops those that common passages fill. Texts that
+still meet in a segment are compared exactly.
 
 Texts with equal shingle sets are one class and are compared once. Within a group of texts that
 meet, only the links needed to connect them are returned, never all pairs.
@@ -34,8 +33,6 @@ BAND = 1.7
 SPARE, SPARE_SHARE = 12, 0.2
 # Rows of a group that are compared in one task; larger groups are cut into parts of this size.
 PART = 1024
-# Cost of a false meeting, in index rows, and the chance that two unrelated texts share a shingle.
-MEETING_COST, CHANCE = 1000.0, 0.05
 
 
 def band_of(size: np.ndarray) -> np.ndarray:
@@ -57,23 +54,9 @@ def spare(band: int) -> int:
     return SPARE + int(SPARE_SHARE * most_different(int(band_start(np.array(band + 1))) - 1))
 
 
-def allocation(band: int) -> tuple[int, int]:
-    """Number of segments of a band, and how many of them get one-deletion neighbourhoods."""
-    largest = int(band_start(np.array(band + 1))) - 1
-    units = most_different(largest) + 1 + spare(band)
-    best = None
-    for loose in range(units // 2 + 1):
-        segments = units - loose
-        load = largest / segments
-        rows = segments + loose * load
-        # a segment of few shingles is met by chance; a neighbourhood drops one more of them
-        chance = (segments - loose) * math.exp(-load * (1 - CHANCE)) + loose * math.exp(-(load - 1) * (1 - CHANCE))
-        cost = rows + MEETING_COST * max(0.0, chance - spare(band)) / segments
-        if best is None or cost < best[0]:
-            best = (cost, segments, loose)
-        if loose and load > 64:
-            break
-    return best[1], best[2]
+def segments_of(band: int) -> int:
+    """Number of segments of a band: one more than linked texts can differ in and leave out."""
+    return most_different(int(band_start(np.array(band + 1))) - 1) + 1 + spare(band)
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -141,10 +124,9 @@ def segment_index(docs: DataFrame) -> DataFrame:
                 reaches = once & (sizes > 0) & ((step == 0) | (sizes * OF >= band_start(own + 1) * SHARED))
                 for band in np.unique(own[reaches]):
                     texts = reaches & (own == band)
-                    segments, loose = allocation(int(band) + step)
                     mine = texts[doc]
                     signatures, owners, empty = segment_signatures(
-                        doc[mine], hashes[mine], np.flatnonzero(texts), segments, loose, int(band) + step)
+                        doc[mine], hashes[mine], np.flatnonzero(texts), segments_of(int(band) + step), int(band) + step)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(signatures.view(np.int64)), pa.array(keys[owners]),
                          pa.array(np.where(empty, -1, 1) * (int(band) + step + 1))], ["signature", "key", "band"])
@@ -152,7 +134,7 @@ def segment_index(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(index, "signature long, key long, band long")
 
 
-def segment_signatures(doc: np.ndarray, hashes: np.ndarray, texts: np.ndarray, segments: int, loose: int,
+def segment_signatures(doc: np.ndarray, hashes: np.ndarray, texts: np.ndarray, segments: int,
                        band: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Signatures of all segments of some texts, the text each is from, and which are empty."""
     mixed = text_blocks.mix(hashes ^ np.uint64(0xA5A5A5A5A5A5A5A5))
@@ -166,11 +148,7 @@ def segment_signatures(doc: np.ndarray, hashes: np.ndarray, texts: np.ndarray, s
     place = np.arange(len(sums)) % segments
     label = text_blocks.mix(np.arange(segments, dtype=np.uint64) + np.uint64((band + 1) << 32))
     whole = text_blocks.mix(sums ^ label[place])
-    empty = sums == 0
-    neighbour = segment < loose
-    fewer = text_blocks.mix((sums[slot] - mixed)[neighbour] ^ label[segment[neighbour]])
-    return (np.concatenate([whole, fewer]), np.concatenate([np.repeat(texts, segments), doc[neighbour]]),
-            np.concatenate([empty, (sums[slot] == mixed)[neighbour]]))
+    return whole, np.repeat(texts, segments), sums == 0
 
 
 def meetings(index: DataFrame) -> DataFrame:
