@@ -68,6 +68,19 @@ def test_quality_counts_equal_plain_ones(docs):
     assert quality_rules.judge_quality(docs.limit(0)).count() == 0
 
 
+def prose(length, common=("the", "of", "and", "to", "in")):
+    """Invented text of distinct words with a common one at every tenth place, if there are any."""
+    letters = str.maketrans("0123456789", "abcdefghij")
+    return " ".join(common[i // 10 % 5] if common and i % 10 == 0 else f"{i + 10000}".translate(letters)
+                    for i in range(length))
+
+
+def test_long_text_without_common_words_is_rejected(spark):
+    rows = [(i, prose(200 + i), "en") for i in range(20)] + [(20, prose(200, ()), None)]
+    got = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r["doc_id"] for r in got if not r["kept"]} == {20}
+
+
 def grouped_by_all_pairs(texts):
     """Size of each text's shingle set and the first text that links lead to, by comparing all pairs."""
     def shingles(text):

@@ -32,7 +32,8 @@ CLASSES = ("small", "capital", "digit", "symbol", "other")
 MIN_WORDS = 50
 # From how many words on a histogram may reject, and from which distance.
 CLASS_GUARD, CLASS_DISTANCE = 150, 0.22
-WORD_GUARD, WORD_DISTANCE = 150, 0.28
+# The words' distance is a share of what a text without any common word has.
+WORD_GUARD, WORD_SHARE = 150, 0.84
 
 
 def text_counts(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -120,16 +121,17 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     counts = materialize(text_counts(docs, ["doc_id", "lang"]), "quality_counts")
     share = lambda names, of: F.transform(
         F.array(*names), lambda n: F.greatest(F.coalesce(F.try_divide(n, F.col(of)), F.lit(0.0)), F.lit(0.0)))
-    by_class, by_word = [F.lit(None).cast("double")] * 2, [F.lit(None).cast("double")] * 2
+    by_class, by_word, wordless = ([F.lit(None).cast("double")] * 2 for _ in range(3))
     for classes, words in references(counts).values():
         by_class.append(distance(share([f"c_{c}" for c in CLASSES], "word_chars"), classes))
         rest = F.col("n_words") - sum(F.col(f"w_{w}") for w in words)
-        by_word.append(distance(share([*(f"w_{w}" for w in words), rest], "n_words"),
-                                [*words.values(), 1 - sum(words.values())]))
+        usual = [*words.values(), 1 - sum(words.values())]
+        by_word.append(distance(share([*(f"w_{w}" for w in words), rest], "n_words"), usual))
+        wordless.append(distance(F.lit([0.0] * len(words) + [1.0]), usual))
     nearest = {"class_distance": F.least(*by_class), "word_distance": F.least(*by_word)}
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     strange = (((F.col("n_words") >= CLASS_GUARD) & (F.col("class_distance") > CLASS_DISTANCE))
-               | ((F.col("n_words") >= WORD_GUARD) & (F.col("word_distance") > WORD_DISTANCE)))
+               | ((F.col("n_words") >= WORD_GUARD) & (F.col("word_distance") > WORD_SHARE * F.least(*wordless))))
     return (counts.withColumns(nearest | {"base_failed": failed})
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & ~F.coalesce(strange, F.lit(False))).alias("kept"),
