@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.llm import benchmark_leaks, byte_pairs, line_dedup, near_copies, quality_rules
+from tiercast.llm.sides import sent_if_small
 from tiercast.session import materialize
 from tiercast.sources.tables import read_table
 
@@ -37,10 +38,17 @@ def delete_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    copies = (near_copies.group_near_copies(docs).where(F.col("component_id") != F.col("doc_id"))
-              .select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    """One row of each group of near copies: that with the smallest id, or any if none has an id."""
+    # rows without an id come last; those of equal id and text share a key
+    keyed = docs.select(*COLUMNS, F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id",
+                                           F.xxhash64("text").alias("hash")).alias("key"))
+    groups = near_copies.group_near_copies(keyed.select(F.col("key").alias("doc_id"), "text"))
+    several = materialize(groups.groupBy(F.col("doc_id").alias("key"))
+                          .agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
+                          .where("first != key or n > 1"), "near_copy_keys")
+    repeated = materialize(several.where("first = key").select("key"), "repeated_rows")
+    once = keyed.join(sent_if_small(repeated), "key", "left_semi").dropDuplicates(["key"])
+    return keyed.join(several, "key", "left_anti").unionByName(once.select(keyed.columns)).select(*COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

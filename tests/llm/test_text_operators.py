@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from tiercast.llm import (archive_fixity, benchmark_leaks, byte_pairs, chat_format, line_dedup, near_copies,
                           piece_counts, quality_rules, toxicity, url_filter)
 
@@ -81,6 +82,17 @@ def test_long_text_without_common_words_is_rejected(spark):
     assert {r["doc_id"] for r in got if not r["kept"]} == {20}
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    other = prose(80)
+    texts = [(1, SOME), (1, SOME), (2, SOME + " more"), (None, SOME), (None, other), (None, other), (None, other.upper()),
+             (3, "alone"), (4, None)]
+    rows = spark.createDataFrame([(i, t, "en", "web", 1) for i, t in texts],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.keep_one_of_near_copies(spark, rows, "").collect()
+    assert Counter((r["doc_id"], (r["text"] or "").lower()) for r in got) == Counter(
+        [(1, SOME), (None, other), (3, "alone"), (4, "")])
+
+
 def grouped_by_all_pairs(texts):
     """Size of each text's shingle set and the first text that links lead to, by comparing all pairs."""
     def shingles(text):
