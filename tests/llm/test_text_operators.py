@@ -156,6 +156,13 @@ def test_toxicity_of_rows_kept_from_learning(spark):
     assert got[None]["score"] == got[999]["score"] < 0.5
 
 
+def test_telling_stems_do_not_depend_on_partitions(spark):
+    # made-up texts; the toxic ones stand in a partition of their own
+    rows = [("ordinary harsh", 1)] * 8 + [("ordinary", 0)] * 24
+    apart = spark.sparkContext.parallelize(rows, 4).toDF("text string, toxic int")
+    assert toxicity.telling_stems(apart) == toxicity.telling_stems(apart.coalesce(1)) == ["hars"]
+
+
 def test_url_rules_and_classifier(spark):
     urls = {"https://A.Example.org/en/12?x": ("a.example.org", "/en/12", "example.org/en/1", "block"),
             "http://example.org": ("example.org", "", None, "allow"), "x://b.org/z": ("b.org", "/z", "org/", "allow"),

@@ -52,12 +52,11 @@ def telling_stems(labelled: DataFrame, least: int = 4, ratio: float = 10.0) -> l
         for block in text_blocks.blocks(batches):
             for text, toxic in zip(text_blocks.texts_of(block).to_pylist(), block.column("toxic").to_pylist()):
                 seen[toxic].update(stems(text))
-        names = list(seen[1])
+        names = list(seen[0].keys() | seen[1].keys())
         yield pa.RecordBatch.from_pydict({"stem": pa.array(names, pa.string()),
                                           "toxic": pa.array([seen[1][s] for s in names], pa.int64()),
                                           "clean": pa.array([seen[0][s] for s in names], pa.int64())})
 
-    # clean texts of tasks that saw no toxic one with the stem are few; they only blur the ratio
     sums = (labelled.mapInArrow(count, "stem string, toxic long, clean long").groupBy("stem")
             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     totals = labelled.agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).first()
