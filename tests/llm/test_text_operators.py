@@ -82,6 +82,13 @@ def test_long_text_without_common_words_is_rejected(spark):
     assert {r["doc_id"] for r in got if not r["kept"]} == {20}
 
 
+def test_short_symbol_noise_is_rejected(spark):
+    noise = " ".join(f"#{i}*%" for i in range(60))  # made up for the test
+    rows = [(i, prose(60 + i), "en") for i in range(20)] + [(20, noise, None)]
+    got = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r["doc_id"] for r in got if not r["kept"]} == {20}
+
+
 def test_one_row_of_each_group_of_copies_stays(spark):
     other = prose(80)
     texts = [(1, SOME), (1, SOME), (2, SOME + " more"), (None, SOME), (None, other), (None, other), (None, other.upper()),

@@ -3,7 +3,7 @@
 Besides length and repetition rules, each text's histogram of character classes and of common
 words is compared with the mean histograms of every language by Jensen-Shannon distance. A text
 far from all languages is no running prose: shouting, tables, symbol noise. Short texts give
-poor histograms, so each comparison has a minimum length below which it doesn't reject.
+poor histograms, so their classes may stray further and their common words don't reject.
 
 All of it is column expressions; per-document counts are written once, and the references and
 verdicts come from those few numbers, not from the texts.
@@ -30,10 +30,11 @@ ALL_WORDS = tuple(dict.fromkeys(w for words in COMMON_WORDS.values() for w in wo
 CLASSES = ("small", "capital", "digit", "symbol", "other")
 
 MIN_WORDS = 50
-# From how many words on a histogram may reject, and from which distance.
-CLASS_GUARD, CLASS_DISTANCE = 150, 0.22
+# From which distance the classes reject, in texts of LONG words or more and in shorter ones.
+LONG, CLASS_DISTANCE, SHORT_CLASS_DISTANCE = 150, 0.22, 0.28
+# From how many words on the common words may reject.
 # The words' distance is a share of what a text without any common word has.
-WORD_GUARD, WORD_SHARE = 150, 0.84
+WORD_GUARD, WORD_SHARE = 100, 0.84
 
 
 def text_counts(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -130,7 +131,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         wordless.append(distance(F.lit([0.0] * len(words) + [1.0]), usual))
     nearest = {"class_distance": F.least(*by_class), "word_distance": F.least(*by_word)}
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    strange = (((F.col("n_words") >= CLASS_GUARD) & (F.col("class_distance") > CLASS_DISTANCE))
+    allowed = F.when(F.col("n_words") >= LONG, CLASS_DISTANCE).otherwise(SHORT_CLASS_DISTANCE)
+    strange = ((F.col("class_distance") > allowed)
                | ((F.col("n_words") >= WORD_GUARD) & (F.col("word_distance") > WORD_SHARE * F.least(*wordless))))
     return (counts.withColumns(nearest | {"base_failed": failed})
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
