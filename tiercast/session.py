@@ -98,13 +98,14 @@ def materialize(df, name: str, partition_by: list[str] | None = None):
     """Write `df` as parquet into a fresh folder of the shared directory and return the
     written table. Used where one intermediate feeds several branches of a plan: the
     branches then read it (with partition pruning and column pruning) instead of each
-    recomputing it, and a lost executor never forces the upstream stages to rerun."""
+    recomputing it, and a lost executor never forces the upstream stages to rerun. An empty
+    table keeps its columns: a partitioned one leaves no file that could tell them."""
     path = run_dir(df.sparkSession, name)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread(df):
