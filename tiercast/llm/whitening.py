@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import Matrices
@@ -30,10 +31,12 @@ NOISE = 1e-12
 
 
 def blocks_of(rows: DataFrame, n_rows: int, dims: int) -> BlockMatrix:
-    """A distributed matrix of rows (number long, centred array<double>); absent numbers are zero rows."""
+    """A distributed matrix of rows (number long, centred array<double>); absent numbers are zero rows.
+    A product reads the blocks several times, so they are kept once laid out."""
     vectors = MLUtils.convertVectorColumnsFromML(rows.select("number", array_to_vector("centred").alias("vector")),
                                                  "vector")
-    return IndexedRowMatrix(vectors, n_rows, dims).toBlockMatrix(BLOCK_ROWS, dims)
+    return IndexedRowMatrix(vectors, n_rows, dims).toBlockMatrix(BLOCK_ROWS, dims).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
 
 def scatter(matrix: BlockMatrix, splits: int) -> np.ndarray:
