@@ -287,9 +287,13 @@ def mine_phrases(docs: DataFrame, least: int = 10, top: int = 2000, share: int =
         F.expr(f"struct({score('left', 'right')} as score, 1 as cut, left as l, right as r)"),
         F.expr(f"if(left2 is null, null, struct({score('left2', 'right2')} as score, 2 as cut, left2 as l, right2 as r))")))
     ranked = found.select("lang", "phrase", "a", F.array_min(cuts).alias("cut")).select("lang", "phrase", "a", "cut.*")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    # the first of each share of a language, then the first of those: no task sorts a whole language
+    some = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(ranges))).orderBy(*order)
+    ranked = ranked.withColumn("rank", F.row_number().over(some)).where(F.col("rank") <= top)
+    ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
     totals = frequent.groupBy("lang").agg(F.sum("total").alias("n"))
-    return (ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).join(totals, "lang")
+    return (ranked.where(F.col("rank") <= top).join(totals, "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
 
 
