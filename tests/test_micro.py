@@ -2,14 +2,17 @@
 out by hand."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from micro import history, requests
 from tiercast.functions import dates as D
 from tiercast.operators import evaluate as ev
-from tiercast.operators.ranking import Lookup, recommend, tier_lists
+from tiercast.operators.ranking import (Lookup, LookupPlan, aggregate_sets, attach, group_lists, rank_lookups,
+                                        recommend, tier_lists)
 from tiercast.plans import proximity
+from tiercast.plans.rules import RULES
 from tiercast.plans.tiers import CASCADE, TIER_A, TIER_B1, TIER_B2, TIER_D, TIER_F
 
 DAY = dt.datetime(2014, 1, 1, 12, 0, 0)
@@ -149,3 +152,32 @@ def test_confusion_metrics(spark):
     assert m[2]["precision"] == 0.0 and m[2]["f1"] == 0.0
     assert abs(m[0]["fpr"] - 1 / 3) < 1e-12
     assert abs(m[-1]["precision"] - 0.6) < 1e-12
+
+
+def test_an_empty_history_gives_no_lists(spark):
+    nothing, r = history(spark, []), requests(spark, [{"id": 1}])
+    for lookups in (CASCADE, RULES):
+        _, merged = recommend(nothing, r, lookups)
+        assert merged.count() == 0
+
+
+def test_rolled_up_sums_equal_one_aggregation_per_key_set(spark):
+    """Sets of one group share an aggregation; each must still hold exactly its own sums."""
+    rows = [{"user_id": i % 5, "srch_destination_id": i % 3, "hotel_market": i % 4, "is_package": i % 2,
+             "is_booking": i % 2, "user_location_city": i % 3 or None, "hotel_cluster": i % 7,
+             "orig_destination_distance": float(i % 6) or None} for i in range(200)]
+    h = history(spark, rows)
+    r = requests(spark, [{"id": i, "user_id": i, "srch_destination_id": i % 3, "hotel_market": i,
+                          "user_location_city": 1, "orig_destination_distance": float(i)} for i in range(3)])
+    plan = LookupPlan(CASCADE + RULES)
+    got = aggregate_sets(h, plan).persist()
+    for no, ks in enumerate(plan.sets):
+        known = " AND ".join([f"{k} IS NOT NULL" for k in ks.keys] + [f"({ks.where or 'true'})"])
+        want = h.where(known).groupBy(*ks.keys, "hotel_cluster").agg(F.count("*").alias("n_rows")).collect()
+        mine = got.where(F.col("set_no") == no).select(*ks.keys, "hotel_cluster", "n_rows").collect()
+        assert Counter(map(tuple, mine)) == Counter(map(tuple, want))
+    # leaving out keys that no request has shrinks the sums and changes no list
+    assert aggregate_sets(h, plan, r).count() < got.count()
+    lists = [group_lists(attach(r, s, rank_lookups(s, plan), plan), plan)
+             for s in (got, aggregate_sets(h, plan, r))]
+    assert Counter(map(tuple, lists[0].collect())) == Counter(map(tuple, lists[1].collect()))

@@ -7,10 +7,10 @@ whose lists are concatenated per request, later repeats dropped and the first fi
 
 Plan shape, whatever the number of lookups:
 
-1. One scan of the history. Each row is expanded into one row per distinct key set it
-   belongs to (a `Generate`, like GROUPING SETS' `Expand`), then one aggregation sums every
-   weight by (set, key, cluster). Partial aggregation runs before the shuffle, so a hot
-   destination sends at most one row per cluster per map task.
+1. One aggregation of the history for each group of related keys: places, users, and cities with
+   distances. The coarser keys of a group are rolled up from its finest one, so history rows are
+   never multiplied. Partial aggregation runs before the shuffle, so a hot destination sends at most
+   one row per cluster per map task. Fine keys that no request has are dropped by a semi-join.
 2. One window ranks clusters inside each (lookup, key), limited to the largest k with a
    literal so Spark applies its group limit before the sort.
 3. One equi-join per lookup with the requests that qualify. Lookups are small next to the
@@ -27,15 +27,18 @@ order in which partial sums meet.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiercast.functions.weights import WEIGHTS, Weight, exact_sum_parts, exact_sum_total
-from tiercast.session import materialize, spread
+from tiercast.session import materialize
 
 CLUSTER = "hotel_cluster"
 POPULARITY_SET = 0
+# Columns with so many values that a key which has one of them holds few history rows.
+FINE_COLUMNS = ("user_id", "orig_destination_distance", "dkey")
 
 
 @dataclass(frozen=True)
@@ -107,44 +110,67 @@ class LookupPlan:
     def needs_popularity(self) -> bool:
         return any(lk.order == "popularity" for lk in self.lookups)
 
+    def weights_of(self, set_no: int) -> set[str]:
+        """The weights that lookups rank a set's clusters by."""
+        found = {lk.weight for lk in self.lookups if self.set_no(lk.keys, lk.history_where) == set_no}
+        return found | {"w0"} if set_no == POPULARITY_SET and self.needs_popularity else found
+
+    def sum_columns(self, weight: str) -> list[str]:
+        """The columns that hold a weight's exact sum."""
+        return [f"{weight}__hi", f"{weight}__lo"] if self.formulas[weight].big else [weight]
+
     def set_no(self, keys: tuple[str, ...], where: str | None) -> int:
         return self.sets.index(KeySet(keys, where))
 
 
-def aggregate_sets(history: DataFrame, plan: LookupPlan) -> DataFrame:
-    """One pass over history: exact weight sums by (set_no, key columns, cluster).
+def aggregate_sets(history: DataFrame, plan: LookupPlan, requests: DataFrame | None = None) -> DataFrame:
+    """Exact weight sums by (set_no, key columns, cluster); a weight that no lookup ranks a set by
+    is null. Set 0 has no key: its rows are the global per-cluster totals (popularity).
 
-    Set 0 has no key: its rows are the global per-cluster totals (popularity).
+    Sets are grouped by the fine columns in their keys. Each group is aggregated once, by all its
+    keys, and its sets are rolled up from the result. With `requests`, keys that no request has are
+    dropped from the groups whose sets have keys in common, as nothing would ever look them up.
     """
-    types = dict(history.dtypes)
-    prepared = history.select(
-        *[F.col(k) for k in plan.key_columns],
-        F.col(CLUSTER),
-        *[plan.formulas[w].expr().alias(f"v_{w}") for w in plan.weights],
-        *[F.expr(ks.where).alias(f"f_{i}") for i, ks in enumerate(plan.sets) if ks.where],
-    )
-    members = []
-    for i, ks in enumerate(plan.sets):
-        cond = F.lit(True)
+    groups: dict[tuple[str, ...], list[int]] = {}
+    for no, ks in enumerate(plan.sets):
+        groups.setdefault(tuple(c for c in FINE_COLUMNS if c in ks.keys), []).append(no)
+    parts = [_roll_up(history, plan, numbers, requests) for numbers in groups.values()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _roll_up(history: DataFrame, plan: LookupPlan, numbers: list[int], requests: DataFrame | None) -> DataFrame:
+    """`aggregate_sets` for one group of sets."""
+    sets = {no: plan.sets[no] for no in numbers}
+    keys = [k for k in plan.key_columns if any(k in ks.keys for ks in sets.values())]
+    used = [w for w in plan.weights if any(w in plan.weights_of(no) for no in sets)]
+    flags = {where: f"f_{i}" for i, where in enumerate(dict.fromkeys(ks.where for ks in sets.values() if ks.where))}
+    rows = history.where(F.col(CLUSTER).isNotNull())
+    if all(ks.where for ks in sets.values()):
+        rows = rows.where(" OR ".join(f"({where})" for where in flags))
+    rows = rows.select(*keys, CLUSTER, *[plan.formulas[w].expr().alias(f"v_{w}") for w in used],
+                       *[F.coalesce(F.expr(where), F.lit(False)).alias(name) for where, name in flags.items()])
+    sums: list[Column] = []
+    for w in used:
+        sums += exact_sum_parts(F.col(f"v_{w}"), w) if plan.formulas[w].big else [F.sum(f"v_{w}").alias(w)]
+    base = rows.groupBy(*keys, CLUSTER, *flags.values()).agg(F.count(F.lit(1)).alias("n_rows"), *sums)
+    common = [k for k in keys if all(k in ks.keys for ks in sets.values())]
+    if requests is not None and common:
+        base = base.join(requests.select(*common).distinct(), common, "left_semi")
+
+    types, members = dict(history.dtypes), []
+    for no, ks in sets.items():
+        counts = F.col(flags[ks.where]) if ks.where else F.lit(True)
         for k in ks.keys:
-            cond = cond & F.col(k).isNotNull()
-        if ks.where:
-            cond = cond & F.coalesce(F.col(f"f_{i}"), F.lit(False))
-        fields = [F.lit(i).alias("set_no")] + [
+            counts = counts & F.col(k).isNotNull()
+        fields = [F.lit(no).alias("set_no")] + [
             (F.col(k) if k in ks.keys else F.lit(None).cast(types[k])).alias(k) for k in plan.key_columns]
-        members.append(F.when(cond, F.struct(*fields)))
-    expanded = prepared.select(
-        F.inline(F.filter(F.array(*members), lambda m: m.isNotNull())),
-        F.col(CLUSTER), *[F.col(f"v_{w}") for w in plan.weights])
-    aggs: list[Column] = []
-    for w in plan.weights:
-        if plan.formulas[w].big:
-            aggs += exact_sum_parts(F.col(f"v_{w}"), w)
-        else:
-            aggs.append(F.sum(f"v_{w}").alias(w))
-    aggs.append(F.count(F.lit(1)).alias("n_rows"))
-    return (expanded.where(F.col(CLUSTER).isNotNull())
-            .groupBy("set_no", *plan.key_columns, CLUSTER).agg(*aggs))
+        members.append(F.when(counts, F.struct(*fields)))
+    names = [c for w in used for c in plan.sum_columns(w)] + ["n_rows"]
+    expanded = base.select(F.inline(F.filter(F.array(*members), lambda m: m.isNotNull())), CLUSTER, *names)
+    if len(sets) > 1:
+        expanded = expanded.groupBy("set_no", *plan.key_columns, CLUSTER).agg(*[F.sum(c).alias(c) for c in names])
+    absent = [c for w in plan.weights if w not in used for c in plan.sum_columns(w)]
+    return expanded.select("*", *[F.lit(None).cast("bigint").alias(c) for c in absent])
 
 
 def weight_total(w: str, formulas: dict[str, Weight]) -> Column:
@@ -264,14 +290,16 @@ def merge_first(grouped: DataFrame, n: int = 5, order: tuple[str, ...] = ("group
             .select("id", "pos", "cluster", "group_no", "lookup_no"))
 
 
-def build_lookups(history: DataFrame, plan: LookupPlan, name: str = "lookups") -> tuple[DataFrame, DataFrame]:
-    """Aggregate and rank once, writing both tables to the shared folder.
+def build_lookups(history: DataFrame, plan: LookupPlan, name: str = "lookups",
+                  requests: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Aggregate and rank once, writing both tables to the shared folder. Given the requests, only
+    what they can look up is kept of the fine keys.
 
     Returns (stats, ranked). With several lookups each request-side branch reads its own
     partition of the written ranked table; without the write, every branch would rescan and
     re-aggregate the history because its filter is pushed below the aggregation.
     """
-    stats = aggregate_sets(spread(history), plan)
+    stats = aggregate_sets(history, plan, requests)
     if len(plan.lookups) == 1 and not plan.lookups[0].absent_keys:
         return stats, rank_lookups(stats, plan)
     stats = materialize(stats, f"{name}_stats", ["set_no"])
@@ -283,7 +311,7 @@ def recommend(history: DataFrame, requests: DataFrame, lookups: list[Lookup],
               group_cap: int = 10, n: int = 5, name: str = "lookups") -> tuple[DataFrame, DataFrame]:
     """Run a list of lookups end to end. Returns (grouped long lists, merged top n)."""
     plan = LookupPlan(lookups)
-    stats, ranked = build_lookups(history, plan, name)
+    stats, ranked = build_lookups(history, plan, name, requests)
     grouped = group_lists(attach(requests, stats, ranked, plan), plan, cap=group_cap)
     return grouped, merge_first(grouped, n=n)
 
@@ -293,6 +321,6 @@ def tier_lists(history: DataFrame, requests: DataFrame, lookups: list[Lookup], c
     """The grouped lists of the lookups, one row per (id, group, entry):
     (id, group_no, pos, cluster, score)."""
     plan = LookupPlan(lookups)
-    stats, ranked = build_lookups(history, plan, name)
+    stats, ranked = build_lookups(history, plan, name, requests)
     grouped = group_lists(attach(requests, stats, ranked, plan), plan, cap=cap)
     return grouped.select("id", "group_no", F.col("gpos").alias("pos"), "cluster", "score")

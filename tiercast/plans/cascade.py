@@ -28,7 +28,7 @@ def cascade_lists(history: DataFrame, requests: DataFrame, formulas: dict[str, W
     (id, group_no, lookup_no, gpos, cluster, score, rank_value, scale); group_no indexes
     CASCADE_TIERS."""
     plan = LookupPlan(CASCADE, formulas)
-    stats, ranked = build_lookups(history, plan, "cascade")
+    stats, ranked = build_lookups(history, plan, "cascade", requests)
     return group_lists(attach(requests, stats, ranked, plan), plan, cap=10)
 
 

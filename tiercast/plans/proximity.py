@@ -57,7 +57,7 @@ def nearest_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _geo_lists(history: DataFrame, requests: DataFrame) -> DataFrame:
     plan = LookupPlan(GEO_LOOKUPS)
-    stats, ranked = build_lookups(history, plan, "geo")
+    stats, ranked = build_lookups(history, plan, "geo", requests)
     return group_lists(attach(requests, stats, ranked, plan), plan)
 
 

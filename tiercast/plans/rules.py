@@ -46,7 +46,7 @@ PREFIX_VARIANTS = {"r1": 1, "r3": 3, "r4": 4, "r5": 5}
 def rule_lists(history: DataFrame, requests: DataFrame) -> DataFrame:
     """(id, group_no, lookup_no, gpos, cluster, score, ...): every rule's list per request."""
     plan = LookupPlan(RULES)
-    stats, ranked = build_lookups(history, plan, "rules")
+    stats, ranked = build_lookups(history, plan, "rules", requests)
     return group_lists(attach(requests, stats, ranked, plan), plan)
 
 

@@ -26,7 +26,7 @@ def _lists(history: DataFrame, requests: DataFrame, lookups: list[Lookup], offse
     """Grouped lists of `lookups` with group and lookup numbers shifted by `offset`, so lists
     built from different history tables can be merged in one order."""
     plan = LookupPlan(lookups)
-    stats, ranked = build_lookups(history, plan, name)
+    stats, ranked = build_lookups(history, plan, name, requests)
     grouped = group_lists(attach(requests, stats, ranked, plan), plan)
     return grouped.select("id", (F.col("group_no") + offset).alias("group_no"),
                           (F.col("lookup_no") + offset).alias("lookup_no"), "gpos", "cluster", "score")

@@ -108,15 +108,6 @@ def materialize(df, name: str, partition_by: list[str] | None = None):
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(df):
-    """Repartition a scan that produced fewer splits than the cluster has cores (a small
-    table in one row group). Large inputs come in many splits and pass through untouched."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that holds it (any Hadoop file system)."""
     jvm = spark.sparkContext._jvm
