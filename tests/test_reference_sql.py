@@ -7,7 +7,8 @@ import pytest
 
 import oracle
 
-MODULES = ["tiers", "cascade", "rules", "explore", "holdout", "features", "proximity", "variants", "ingest"]
+MODULES = ["tiers", "cascade", "rules", "explore", "holdout", "features", "proximity", "variants", "ingest",
+           "season", "destination_map"]
 
 
 def cases():

@@ -190,6 +190,20 @@ def write_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
+def sorted_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cascade's lists as submission lines in id order across files, read back with their line
+    numbers, so that two submissions can be compared line by line."""
+    joined = sinks.joined_clusters(_cascade_table(spark, data_dir))
+    path = f"{run_dir(spark, 'sorted_submission')}/submission"
+    lines = materialize(joined.select("id", F.concat_ws(",", F.col("id").cast("string"), "clusters").alias("line")),
+                        "submission_lines")
+    sinks.write_sorted_text(lines, "id", path, files=10)
+    comma = F.instr("line", ",")
+    return sinks.read_in_order(spark, path).select(
+        "line_no", F.col("line").substr(F.lit(1), comma - 1).cast("bigint").alias("id"),
+        F.col("line").substr(comma + 1, F.length("line")).alias("clusters"))
+
+
 def sample_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1000 requests with the smallest ids and their clusters, as a small CSV file."""
     first = search_requests(spark, data_dir).orderBy("id").limit(1000)
@@ -212,6 +226,12 @@ ranked AS (SELECT id, cluster, row_number() OVER (PARTITION BY id ORDER BY o) AS
 SELECT id, CAST(pos AS INTEGER) AS pos, cluster FROM ranked WHERE pos <= 5
 """
 
+SORTED_SUBMISSION_SQL = f"""
+WITH recs AS ({RECOMMEND_CASCADE_SQL})
+SELECT row_number() OVER (ORDER BY id) AS line_no, id, string_agg(cluster, ' ' ORDER BY pos) AS clusters
+FROM recs GROUP BY id
+"""
+
 _SCORED_SQL = f"""
 WITH recs AS ({RECOMMEND_CASCADE_SQL}),
 truth AS (SELECT t.id, t.hotel_cluster AS truth FROM request_truth t

@@ -96,8 +96,7 @@ def multi_gran_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def destination_lookup_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per destination and marker ('country/market', or '*' for all its rows): the first
-    five clusters by summed w1, joined by spaces. Also stored as a table with one map
-    column per destination (marker -> list)."""
+    five clusters by summed w1, joined by spaces."""
     plan = LookupPlan(GRAIN_LOOKUPS)
     _, ranked = build_lookups(search_log(spark, data_dir), plan, "destination_map")
     marker = F.when(F.col("lookup_no") == 0, F.concat_ws("/", F.col(COUNTRY).cast("string"),
