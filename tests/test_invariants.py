@@ -85,13 +85,15 @@ def test_random_split_and_sample(spark, data_root):
 def test_nearest_in_time_equals_brute_force(spark):
     import datetime as dt
 
-    # one key with 80 rows over 40 days, two clusters; requests on several days
+    # one key with 80 rows over 40 days and a busy last day; requests on several days
     rows = [dict(date_time=dt.datetime(2014, 1, 1) + dt.timedelta(days=i // 2, hours=i % 2),
                  hotel_cluster=(i * 7) % 3, is_booking=i % 5 == 0) for i in range(80)]
+    rows += [dict(date_time=dt.datetime(2014, 2, 20) + dt.timedelta(minutes=i), hotel_cluster=i % 4,
+                  is_booking=i % 3 == 0) for i in range(70)]
     for r in rows:
         r["is_booking"] = int(r["is_booking"])
     h = history(spark, rows)
-    reqs = [dict(id=j, date_time=dt.datetime(2014, 1, 1) + dt.timedelta(days=d)) for j, d in enumerate([0, 10, 25, 60])]
+    reqs = [dict(id=j, date_time=dt.datetime(2014, 1, 1) + dt.timedelta(days=d)) for j, d in enumerate([0, 10, 25, 42, 48, 50, 90])]
     got = proximity.nearest_in_time(h, requests(spark, reqs))
     got = {(r["id"], r["pos"]): (r["cluster"], r["score"]) for r in got.collect()}
     for j, req in enumerate(reqs):

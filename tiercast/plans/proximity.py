@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.weights import exact_sum_parts, exact_sum_total, w1_scaled
 from tiercast.operators.evaluate import first_distinct
 from tiercast.operators.ranking import Lookup, LookupPlan, attach, build_lookups, group_lists, merge_first
+from tiercast.session import materialize
 from tiercast.sources.tables import SEARCH_LOG_COLUMNS, search_log, search_requests
 
 PLACE = ["user_location_country", "user_location_region", "user_location_city"]
@@ -79,16 +80,35 @@ def recommend_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_first(near.unionByName(geo)).select("id", F.col("pos").cast("int"), "cluster")
 
 
+def days_in_reach(daily: DataFrame, asked: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """(keys, d, day, n): for each asked day `d` of a key, the days of `daily` (keys, day, n rows) that
+    hold some of the `rows` rows up to `d` or of the `rows` rows after it."""
+    both = daily.select(*keys, "day", "n", F.lit(False).alias("asks")).unionByName(
+        asked.select(*keys, F.col("d").alias("day"), F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("asks")))
+    # an asked day comes after the history of the same day
+    by_day = Window.partitionBy(*keys).orderBy("day", "asks")
+    ends = both.withColumn("end", F.sum("n").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+    ends = ends.withColumn("start", F.col("end") - F.col("n"))
+    day = F.when(~F.col("asks"), F.struct("day", "n"))
+    earlier = Window.partitionBy(*keys).orderBy("end").rangeBetween(1 - rows, 0)
+    later = Window.partitionBy(*keys).orderBy("start").rangeBetween(0, rows - 1)
+    near = (ends.withColumn("earlier", F.collect_list(day).over(earlier))
+            .withColumn("later", F.collect_list(day).over(later)).where("asks"))
+    return near.select(*keys, F.col("day").alias("d"), F.explode(F.array_union("earlier", "later")).alias("at")) \
+        .select(*keys, "d", "at.*")
+
+
 def nearest_in_time(history: DataFrame, requests: DataFrame, keys: list[str] = DEST_KEY, rows: int = 50,
                     k: int = 10, min_rows: int = 10) -> DataFrame:
     """(id, pos, cluster, score): per request, the clusters of the `rows` history rows of its
     key nearest in days (ties: earlier time, then all columns), ranked by summed w1.
 
     Only keys with more than `min_rows` rows and more than one cluster take part. Work is
-    per (key, request day), not per request, and it never pairs a request with every row
-    of its key: whole days are ranked by distance (ties: the earlier day) and accumulated
-    until `rows` rows are reached; full days contribute their pre-aggregated cluster sums,
-    and only the one day cut in the middle is read row by row.
+    per (key, request day), not per request. Running counts over a key's days tell which days
+    hold the `rows` rows before and after a request day, and only those meet it: one or two for
+    a busy key. They are ranked by distance (ties: the earlier day) and accumulated until
+    `rows` rows are reached; full days contribute their pre-aggregated cluster sums, and of the
+    one day cut in the middle the first rows are used, which are found once for all requests.
     """
     hist = history
     for c in keys:
@@ -105,21 +125,22 @@ def nearest_in_time(history: DataFrame, requests: DataFrame, keys: list[str] = D
     daily = hist.groupBy(*keys, "day").agg(F.count(F.lit(1)).alias("n"))
     order = Window.partitionBy(*keys, "d").orderBy(F.abs(F.datediff("day", "d")), "day")
     before = F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    taken = (req_days.join(daily, keys).withColumn("before", before)
-             .where(F.col("before") < rows)
-             .withColumn("take", F.least(F.col("n"), F.lit(rows) - F.col("before"))))
+    taken = materialize(days_in_reach(daily, req_days, keys, rows).withColumn("before", before)
+                        .where(F.col("before") < rows)
+                        .withColumn("take", F.least(F.col("n"), F.lit(rows) - F.col("before"))), "days_taken")
 
     per_day = hist.groupBy(*keys, "day", "hotel_cluster").agg(*exact_sum_parts(w1_scaled(), "w1"))
     full = (taken.where(F.col("take") == F.col("n")).select(*keys, "d", "day")
             .join(per_day, keys + ["day"])
             .select(*keys, "d", "hotel_cluster", exact_sum_total("w1").alias("exact")))
     cut = taken.where(F.col("take") < F.col("n")).select(*keys, "d", "day", "take")
-    row_order = Window.partitionBy(*keys, "d").orderBy(
+    row_order = Window.partitionBy(*keys, "day").orderBy(
         "date_time", *[F.col(c).asc_nulls_first() for c in SEARCH_LOG_COLUMNS if c != "date_time"])
-    partial = (cut.join(hist, keys + ["day"])
-               .withColumn("_r", F.row_number().over(row_order))
-               .where(F.col("_r") <= rows).where(F.col("_r") <= F.col("take"))
-               .select(*keys, "d", "hotel_cluster", w1_scaled().cast("decimal(38,0)").alias("exact")))
+    cut_days = hist.join(cut.select(*keys, "day").distinct(), [*keys, "day"], "left_semi")
+    first_rows = (cut_days.withColumn("_r", F.row_number().over(row_order)).where(F.col("_r") <= rows)
+                  .select(*keys, "day", "_r", "hotel_cluster", w1_scaled().cast("decimal(38,0)").alias("exact")))
+    partial = (cut.join(first_rows, keys + ["day"]).where(F.col("_r") <= F.col("take"))
+               .select(*keys, "d", "hotel_cluster", "exact"))
     sums = full.unionByName(partial).groupBy(*keys, "d", "hotel_cluster").agg(F.sum("exact").alias("exact"))
     rank = Window.partitionBy(*keys, "d").orderBy(F.col("exact").desc(), F.col("hotel_cluster").asc())
     ranked = (sums.withColumn("pos", F.row_number().over(rank)).where(F.col("pos") <= k)

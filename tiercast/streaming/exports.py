@@ -1,17 +1,17 @@
 """Raw daily exports as a stream of files: an always-appending history table and daily
 booking and click counts per cluster.
 
-The source is Structured Streaming's file source over a landing folder of export files
-(each file: file_name, line_no, line), taken oldest first. Every micro-batch goes through
-`foreachBatch` into the same idempotent batch table the batch ingestion uses: its rows are
-parsed, quarantined or de-duplicated against everything committed before, and written
-under the micro-batch's epoch id before the commit row. The stream's checkpoint records
-which files were read; the commit log records which epochs landed. After a stop, the
-restarted stream replays at most the epoch in flight, finds its commit (or not) and never
-writes a line twice.
-
-Daily counts follow the same path: each epoch writes its (day, cluster) bookings and clicks
-over the rows it appended, and the table is the sum over committed epochs, so its state is
+The source is Structured Streaming's file source over a landing folder of input files
+(each with rows file_name, line_no, line), taken oldest first. An export may arrive as several
+input files. Every micro-batch goes through `foreachBatch` into the same idempotent batch table
+the batch ingestion uses: its rows are parsed, quarantined or de-duplicated against everything
+committed before, and written before the commit rows, which name the input files. After a stop,
+the restarted stream replays at most the batch in flight; if its checkpoint is lost, it replays
+all files. Either way files that are committed are left out, so no line is written twice, and
+files that came since are read, so none is lost.
+
+Daily counts follow the same path: each batch writes its (day, cluster) bookings and clicks
+over the rows it appended, and the table is the sum over committed batches, so its state is
 bounded by days x clusters. A row counts only if its export file is dated at most
 `max_late_days` after the row's own day; the rule depends on the row alone, so no
 processing-time watermark can make it depend on batch boundaries.
@@ -29,8 +29,10 @@ LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 
 
 def export_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+    """Export lines with `source`, the input file each came in."""
     return (spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-            .option("basePath", landing).parquet(landing))
+            .option("basePath", landing).parquet(landing)
+            .select("file_name", "line_no", "line", F.col("_metadata.file_path").alias("source")))
 
 
 def daily_counts(rows: DataFrame, max_late_days: int = 10) -> DataFrame:
@@ -45,9 +47,8 @@ def daily_counts(rows: DataFrame, max_late_days: int = 10) -> DataFrame:
 def run_ingest_stream(spark: SparkSession, landing: str, root: str, checkpoint: str | None = None,
                       files_per_trigger: int = 1, max_late_days: int = 10) -> None:
     """Process every file available in `landing` (available-now trigger) and stop."""
-    def process(batch: DataFrame, epoch: int) -> None:
-        append_lines(spark, batch, root, batch=f"epoch-{epoch:09d}",
-                     extra={"daily": lambda rows: daily_counts(rows, max_late_days)})
+    def process(batch: DataFrame, _: int) -> None:
+        append_lines(spark, batch, root, extra={"daily": lambda rows: daily_counts(rows, max_late_days)})
 
     query = (export_stream(spark, landing, files_per_trigger).writeStream
              .foreachBatch(process)
