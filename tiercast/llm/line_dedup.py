@@ -73,7 +73,8 @@ def shared(ranks: DataFrame) -> DataFrame:
 def later_copies(lines: DataFrame, min_words: int) -> DataFrame:
     """Key and line number of every line in a run of `min_words` words that stands earlier too.
 
-    Earlier means a smaller document id, or an earlier line of the same document.
+    Earlier means a smaller document id, or an earlier line of the same document. Where copies
+    overlap, as in a line repeated many times, the lines of the first copy are not named.
     """
     # rows that are equal in id and text are one document
     live = materialize(shared(lines.dropDuplicates(["key", "place"])), "line_ranks")
@@ -101,7 +102,9 @@ def later_copies(lines: DataFrame, min_words: int) -> DataFrame:
     where = F.struct("doc_id", "key", "start")
     first = named.groupBy(*same).agg(F.min(where).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     return (named.join(first, same).where(where > F.col("first"))
-            .select("key", F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("place")).distinct()
+            .select("key", F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("place"),
+                    F.when(F.col("first.key") == F.col("key"), F.col("first.start") + F.col("size")).alias("kept"))
+            .where(F.coalesce(F.col("place") >= F.col("kept"), F.lit(True))).select("key", "place").distinct()
             .join(live.select("key", "place", "number"), ["key", "place"]).select("key", "number"))
 
 
@@ -109,22 +112,22 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """`docs` with later copies of repeated line runs taken out of `text`, and `n_deleted` lines.
 
     A run is deleted if it has `min_words` words or more and all its lines stand, in this order,
-    in a document with a smaller doc_id or further up in the same one (null ids come first). Only
-    lines with a word count; others stay. All rows and columns come back; a text that was nothing
+    in a document with a smaller doc_id or further up in the same one (null ids come first). The
+    first copy stays whole, also where a later one overlaps it. Only lines with a word count; others
+    stay. All rows and columns come back (a column `n_deleted` is replaced); a text that was nothing
     but copies is left empty, a null text stays null. Rows equal in id and text are one document,
     and each of them gets the same result.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    lines = line_table(keyed.select(F.col("_key").alias("key"), "doc_id", F.col("text").cast("string").alias("text")),
-                       min_words)
-    gone = (later_copies(lines, min_words).groupBy(F.col("key").alias("_key"))
-            .agg(F.collect_set(F.col("number").cast("int")).alias("_gone")))
-    kept = F.array_join(F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(x.alias("x"), i.alias("i"))),
-                                 lambda s: ~F.array_contains("_gone", s["i"]))["x"], "\n")
-    return (keyed.join(gone, "_key", "left")
-            .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
-            .withColumn("n_deleted", F.coalesce(F.size("_gone"), F.lit(0)))
-            .select(*[docs[c] if c != "text" else "text" for c in docs.columns], "n_deleted"))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    lines = line_table(keyed.select("key", "row.doc_id", F.col("row.text").cast("string").alias("text")), min_words)
+    gone = (later_copies(lines, min_words).groupBy("key")
+            .agg(F.collect_set(F.col("number").cast("int")).alias("gone")))
+    split = keyed.join(gone, "key", "left").withColumn("lines", F.when(F.col("gone").isNotNull(), F.split("row.text", "\n")))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(
+        F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n"))
+    return split.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c)
+                          for c in docs.columns if c != "n_deleted"], F.coalesce(F.size("gone"), F.lit(0)).alias("n_deleted"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
