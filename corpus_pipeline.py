@@ -20,7 +20,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules. Null and empty texts fail them; rows equal in id and
+    text share a verdict, whatever their other columns."""
     keyed = docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("key"))
     verdicts = quality_rules.judge_quality(keyed.select(F.col("key").alias("doc_id"), "text", "lang"))
     rejected = verdicts.where(~F.col("kept")).select(F.col("doc_id").alias("key"))
@@ -28,7 +29,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def delete_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without later copies of passages; those that were nothing else are dropped."""
+    """Documents without later copies of passages; those that were nothing else are dropped. Copies in
+    documents without an id count as the earliest; rows equal in id and text keep the same lines."""
     left = line_dedup.delete_repeated_lines(docs.select(*COLUMNS))
     emptied = (F.col("n_deleted") > 0) & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
     return (left.where(F.coalesce(~emptied, F.lit(True)))
@@ -52,13 +54,17 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = benchmark_leaks.find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*COLUMNS)
+    """Documents that hold no benchmark item. Each text is judged by itself, also where ids are
+    missing or shared; null texts hold nothing and stay."""
+    keyed = docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("key"))
+    leaks = benchmark_leaks.find_leaks(keyed.select(F.col("key").alias("doc_id"), "text"),
+                                       read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("key"))
+    return keyed.join(leaks.distinct(), "key", "left_anti").select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document; the tokenizer lies in the folder TOKENIZER_DIR names."""
+    """Token ids of each document; the tokenizer lies in the folder TOKENIZER_DIR names. A null text
+    has none; every row is encoded, repeated ones too."""
     coded = byte_pairs.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=True)
     return coded.select("doc_id", "n_tokens", "ids", "ids_sha256", "decoded_sha256")
 
