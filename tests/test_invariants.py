@@ -154,3 +154,16 @@ def test_tier_map_matches_brute_force(spark, data_root):
     for tier, rrs in expected.items():
         assert got[tier][0] == len(rrs)
         assert math.isclose(got[tier][1], sum(rrs) / len(rrs), abs_tol=1e-12)
+
+
+def test_season_wraps_at_new_year(spark):
+    import datetime as dt
+
+    from tiercast.plans import season
+
+    # the last days of December are near early January, in whatever year; day 366 counts as 365
+    rows = [dict(date_time=dt.datetime(2013, 12, 31), hotel_cluster=1), dict(date_time=dt.datetime(2012, 12, 31), hotel_cluster=2),
+            dict(date_time=dt.datetime(2014, 2, 15), hotel_cluster=3), dict(date_time=dt.datetime(2014, 2, 16), hotel_cluster=4),
+            dict(date_time=dt.datetime(2014, 1, 3), hotel_cluster=5, is_booking=1)]
+    got = season.season_lists(history(spark, rows), requests(spark, [dict(id=1, date_time=dt.datetime(2015, 1, 1))]))
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 5, 440), (1, 2, 1, 90), (1, 3, 2, 90), (1, 4, 3, 2)]

@@ -8,7 +8,7 @@ import pytest
 import oracle
 
 MODULES = ["tiers", "cascade", "rules", "explore", "holdout", "features", "proximity", "variants", "ingest",
-           "season", "destination_map"]
+           "season", "destination_map", "sessions"]
 
 
 def cases():
