@@ -51,7 +51,8 @@ def list_fronts(stats: DataFrame, ranked: DataFrame, plan: LookupPlan, tier: str
     fronts = (ranked.where((F.col("lookup_no") == TIER_NO[tier]) & (F.col("pos") <= reach.k)).join(busy, keys, "left_semi")
               .groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("pos", "cluster", "score"))).alias("c")))
     total = F.aggregate("c", F.lit(0.0), lambda acc, e: acc + e["score"])
-    return fronts.select(*keys, F.col("c.cluster").alias("clusters"), F.transform("c", lambda e: e["score"] / total).alias("shares"))
+    return fronts.select(*keys, F.col("c.cluster").alias("clusters"),
+                         F.transform("c", lambda e: e["score"] / total).alias("shares"))
 
 
 def put_in_order(lists: DataFrame, moved: DataFrame) -> DataFrame:
