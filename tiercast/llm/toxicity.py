@@ -1,11 +1,11 @@
 """Toxicity scores by weak supervision.
 
 Many weak voters look at each text: word stems of a lexicon (given ones, and ones that the
-labelled rows show to be far likelier in toxic texts), patterns of shape, and whoever set the
-row's label, who may err too. A generative
-label model estimates how often each voter fires on toxic and on clean texts, and how much
-voters repeat each other; its posterior then labels the training texts. A linear classifier on
-hashed word stems learns from those posteriors and scores every text. It sees only the text.
+labelled rows show to be likelier in toxic texts), patterns of shape, and whoever labelled the row,
+who may err too. A generative label model starts from the lexicon alone and estimates how often each
+voter fires on toxic and on clean texts, and how much voters repeat each other; its posterior then
+labels the training texts, and overrules most wrong labels. A linear classifier on hashed word stems
+learns from those posteriors and scores every text. It sees only the text.
 
 Stems, label model and classifier are fitted on at most `max_labelled` labelled rows; the
 scores cover all documents in one pass without a shuffle.
@@ -35,7 +35,6 @@ WORD = re.compile(r"[^\W\d_]+")
 STEM_LETTERS = (4, 5, 6, 7)
 STEM_BYTES = (4, 5, 6)
 N_FEATURES = 1 << 18
-MAX_STEMS = 300
 
 
 def stems(text: str) -> set[str]:
@@ -43,9 +42,12 @@ def stems(text: str) -> set[str]:
     return {w[:n] for w in set(WORD.findall(text.lower())) for n in STEM_LETTERS if len(w) >= n}
 
 
-def telling_stems(labelled: DataFrame, least: int = 4, ratio: float = 10.0) -> list[str]:
+def telling_stems(labelled: DataFrame, max_stems: int = 300, least: int = 4, ratio: float = 3.0,
+                  deviations: float = 6.0, alone: int = 8) -> list[str]:
     """Stems in at least `least` toxic texts and `ratio` times likelier there than in clean ones,
-    without those that begin with another one."""
+    without those that begin with another one. Rare words must not get in by chance: a stem's texts are
+    toxic more often than all texts by `deviations` standard deviations, or it stands in `alone` toxic
+    texts and in no clean one. The `max_stems` that deviate most are looked at."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: tuple[Counter, Counter] = Counter(), Counter()
@@ -62,8 +64,11 @@ def telling_stems(labelled: DataFrame, least: int = 4, ratio: float = 10.0) -> l
     totals = labelled.agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).first()
     toxic, rows = totals["t"] or 0, totals["n"]
     score = ((F.col("toxic") + 0.5) / (toxic + 1)) / ((F.col("clean") + 0.5) / (rows - toxic + 1))
-    best = (sums.where((F.col("toxic") >= least) & (score >= ratio))
-            .orderBy(F.desc("toxic"), score.desc(), "stem").limit(MAX_STEMS))
+    share, seen = toxic / max(rows, 1), F.col("toxic") + F.col("clean")
+    off = F.try_divide(F.col("toxic") - seen * share, F.sqrt(seen * share * (1 - share)))
+    sure = (off >= deviations) | ((F.col("toxic") >= alone) & (F.col("clean") == 0))
+    best = (sums.where((F.col("toxic") >= least) & (score >= ratio) & sure)
+            .orderBy(off.desc(), "stem").limit(max_stems))
     found: list[str] = []
     for stem in sorted((r["stem"] for r in best.collect()), key=lambda s: (len(s), s)):
         if not any(stem.startswith(shorter) for shorter in found):
@@ -118,35 +123,43 @@ def stem_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return doc, (text_blocks.span_hashes(data, starts, ends) % np.uint64(N_FEATURES)).astype(np.int64)
 
 
-def train(labelled: DataFrame) -> tuple[np.ndarray, float]:
-    """Weights and intercept of the classifier from rows (text, toxic 0/1), a bounded sample."""
-    lexicon = {s: i for i, s in enumerate(dict.fromkeys([s[:7] for s in INSULTS] + telling_stems(labelled)))}
-    innocent = len(lexicon)  # the voter that fires where no stem of the lexicon stands
+def vote(labelled: DataFrame, lexicon: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Votes on a bounded sample of rows (text, toxic 0/1), and the texts' features: a 0/1 matrix with a
+    column for each stem of the lexicon, one for texts without any, one for each pattern, and two for rows
+    labelled toxic and clean; then all rows' features one after another and their number per row."""
+    places = {stem: i for i, stem in enumerate(lexicon)}
     patterns = [re.compile(p) for p in PATTERNS]
-    marked = innocent + len(patterns) + 2  # the two last voters: who labelled the row as toxic, or as clean
+    marked = len(places) + len(patterns) + 2
 
-    def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks.blocks(batches):
             texts = text_blocks.texts_of(block)
             doc, feature = stem_features(texts)
             keys = np.unique(doc * N_FEATURES + feature)
             ends = np.searchsorted(keys, np.arange(len(texts) + 1) * N_FEATURES).astype(np.int32)
-            votes = [([lexicon[s] for s in stems(t) & lexicon.keys()] or [innocent])
-                     + [i for i, p in enumerate(patterns, innocent + 1) if p.search(t)] + [marked - y]
+            votes = [([places[s] for s in stems(t) & places.keys()] or [len(places)])
+                     + [i for i, p in enumerate(patterns, len(places) + 1) if p.search(t)] + [marked - y]
                      for t, y in zip(texts.to_pylist(), block.column("toxic").to_pylist())]
             features = pa.ListArray.from_arrays(pa.array(ends), pa.array((keys % N_FEATURES).astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([block.column("toxic"), pa.array(votes, pa.list_(pa.int32())), features],
-                                             ["toxic", "votes", "features"])
+            yield pa.RecordBatch.from_arrays([pa.array(votes, pa.list_(pa.int32())), features], ["votes", "features"])
 
-    rows = labelled.mapInArrow(vote, "toxic int, votes array<int>, features array<int>").toArrow().combine_chunks()
+    rows = labelled.select("text", "toxic").mapInArrow(look, "votes array<int>, features array<int>").toArrow()
+    rows, votes = rows.combine_chunks(), np.zeros((rows.num_rows, marked + 1))
     if not rows.num_rows:
-        return np.zeros(N_FEATURES), -5.0
-    votes = np.zeros((rows.num_rows, marked + 1))
-    fired = rows["votes"].combine_chunks()
+        return votes, np.zeros(0, np.int64), np.zeros(0, np.int64)
+    fired, features = rows["votes"].combine_chunks(), rows["features"].combine_chunks()
     votes[np.repeat(np.arange(len(fired)), pc.list_value_length(fired).to_numpy()), fired.flatten().to_numpy()] = 1
-    posterior = label_model(votes, rows["toxic"].to_numpy())
-    features = rows["features"].combine_chunks()
-    return linear.fit(features.flatten().to_numpy(), pc.list_value_length(features).to_numpy(), posterior, N_FEATURES)
+    return votes, features.flatten().to_numpy(), pc.list_value_length(features).to_numpy()
+
+
+def train(labelled: DataFrame, max_stems: int = 300) -> tuple[np.ndarray, float]:
+    """Weights and intercept of the classifier from rows (text, toxic 0/1), a bounded sample."""
+    lexicon = list(dict.fromkeys([s[:7] for s in INSULTS] + telling_stems(labelled, max_stems)))
+    votes, features, sizes = vote(labelled, lexicon)
+    if not len(votes):
+        return np.zeros(N_FEATURES), -5.0
+    posterior = label_model(votes, votes[:, :len(lexicon)].any(axis=1))
+    return linear.fit(features, sizes, posterior, N_FEATURES)
 
 
 def held_out(doc_id):
@@ -154,11 +167,12 @@ def held_out(doc_id):
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000,
+                   max_stems: int = 300) -> DataFrame:
     """Score every text of `docs` (doc_id, text) for toxicity.
 
     `labels` (doc_id, toxic 0/1) teaches the classifier; of its rows that are not held out, the
-    `max_labelled` first in hash order are used. Rows without an id or label teach nothing, and
+    `max_labelled` first in hash order are used. At most `max_stems` stems are learned for the lexicon. Rows without an id or label teach nothing, and
     of repeated labels for an id the highest counts. Returns for each row of `docs` doc_id,
     held_out, score (0 to 1; the same for all null or empty texts) and predicted (1 from 0.5).
     """
@@ -168,7 +182,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000)
     # at most max_labelled ids and labels, so the broadcast stays small at any size of the corpus
     labelled = materialize(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic"),
                            "toxicity_sample")
-    weights, bias = train(labelled)
+    weights, bias = train(labelled, max_stems)
     weights = weights.astype(np.float32)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
