@@ -25,8 +25,6 @@ CONTROL = re.compile(r"\\|###|</turn>")
 CONTROL_IN_ROLE = re.compile(r"\\|###|</turn>|:")
 ESCAPED = re.compile(r"\\(\\|###|</turn>|:)")
 TURN = re.compile(r"### ((?:\\.|[^\\:])*): ((?:\\.|[^\\])*?)</turn>\n", re.S)
-# Turns of context that a long conversation's prefixes are rendered with.
-CONTEXT = 32
 
 
 def marked_turns(turns: list[Turn]) -> str:
@@ -47,24 +45,9 @@ def read_turns(formatted: str) -> list[Turn]:
 def turn_ends(turns: list[Turn], render: Template) -> list[int] | None:
     """Where each turn ends in the rendered conversation; None if the template rewrites history.
 
-    Every prefix is compared with the one before it. In a conversation of more than CONTEXT
-    turns, what a turn adds is taken from prefixes of a window that moves along; all additions
-    together must then give the whole conversation's output, else every full prefix is rendered.
+    Every full prefix is rendered and compared with the one before it, however long the conversation,
+    so a template that rewrites history only at some lengths is noticed too.
     """
-    whole = render(turns)
-    if len(turns) > CONTEXT:
-        added = [render(turns[:1])]
-        for k in range(1, len(turns)):
-            before = turns[max(0, k - CONTEXT):k]
-            shorter, longer = render(before), render([*before, turns[k]])
-            if not longer.startswith(shorter):
-                break
-            added.append(longer[len(shorter):])
-        if "".join(added) == whole and len(added) == len(turns):
-            ends = [0]
-            for part in added:
-                ends.append(ends[-1] + len(part))
-            return ends[1:]
     ends, shorter = [], ""
     for k in range(1, len(turns) + 1):
         longer = render(turns[:k])
@@ -77,10 +60,8 @@ def turn_ends(turns: list[Turn], render: Template) -> list[int] | None:
 
 def text_span(turns: list[Turn], k: int, start: int, end: int, render: Template) -> tuple[int, int]:
     """Where the text of turn k stands within the turn's own span: what surrounds it is found by
-    rendering two other texts in its place."""
-    before = turns[max(0, k - 1):k]
-    shorter = len(render(before)) if before else 0
-    a, b = (render([*before, (turns[k][0], text)])[shorter:] for text in ("0", "1"))
+    rendering two other texts in its place, after all the turns before it."""
+    a, b = (render([*turns[:k], (turns[k][0], text)])[start:] for text in ("0", "1"))
     head = len(os.path.commonprefix([a, b]))
     return start + head, end - (len(a) - head - 1)
 
