@@ -4,7 +4,9 @@ import hashlib
 import os
 import re
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -12,6 +14,7 @@ from tiercast.llm import (archive_fixity, benchmark_leaks, byte_pairs, chat_form
                           piece_counts, quality_rules, toxicity, url_filter)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+DIGITS = str.maketrans("0123456789", "abcdefghij")
 SOME = " ".join(f"word{i} of the" for i in range(60))
 # Invented texts: runs of spaces, special tokens, repeats, near copies, empty and null ones.
 TEXTS = [SOME, SOME, SOME.replace("word9 ", "other "), SOME + "\n" + SOME, None, "", " ", "a", "two words", "a  b\n\n c ",
@@ -151,6 +154,23 @@ def test_leak_with_replaced_words_is_found(spark):
     assert got == [(0, 7, 1, 30), (1, 7, 1, 28)]
 
 
+def test_every_allowed_replacement_is_found(spark):
+    # made-up items of 3 to 14 words, each with every set of one or two words replaced
+    items = {n: [f"n{n}q{i}" for i in range(n)] for n in range(1, 15)}
+    texts, want = [], set()
+    for n, words in items.items():
+        for places in [(), *combinations(range(n), 1), *combinations(range(n), 2)]:
+            said = ["new" if i in places else w for i, w in enumerate(words)]
+            length = min(n, 13)
+            most = max(sum(w != "new" for w in said[i:i + length]) for i in range(n - length + 1))
+            if n >= 3 and most >= (0.8 * length if n >= 7 else length):
+                want.add((len(texts), n))
+            texts.append("some " + " ".join(said) + " more")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in benchmark_leaks.find_leaks(docs, rows).collect()} == want
+
+
 def test_toxicity_of_rows_kept_from_learning(spark):
     # insults and texts are made up for the test
     rows = [(i, f"some plain text number {i} " + ("you idiot" if i % 4 == 0 else "you friend"), int(i % 4 == 0))
@@ -170,6 +190,20 @@ def test_telling_stems_do_not_depend_on_partitions(spark):
     assert toxicity.telling_stems(apart) == toxicity.telling_stems(apart.coalesce(1)) == ["hars"]
 
 
+def test_label_model_overrules_wrong_labels(spark):
+    # made-up texts: toxic ones hold two of ten invented insults; a tenth of the labels is wrong
+    true = [int(i % 5 == 0) for i in range(1000)]
+    texts = [f"plain words {i} " + (f"zork{i % 10}ab".translate(DIGITS) + f" blam{i % 7}ab".translate(DIGITS) if y else "")
+             for i, y in enumerate(true)]
+    wrong = [i % 10 == 3 or i % 50 == 0 for i in range(1000)]
+    rows = spark.createDataFrame([(t, 1 - y if w else y) for t, y, w in zip(texts, true, wrong)], "text string, toxic int")
+    lexicon = toxicity.telling_stems(rows.coalesce(1))
+    votes, _, _ = toxicity.vote(rows.coalesce(1), lexicon)
+    posterior = toxicity.label_model(votes, votes[:, :len(lexicon)].any(axis=1)) >= 0.5
+    assert np.mean(posterior[wrong] == np.array(true)[wrong]) > 0.8
+    assert np.mean(posterior == np.array(true)) > 0.97
+
+
 def test_url_rules_and_classifier(spark):
     urls = {"https://A.Example.org/en/12?x": ("a.example.org", "/en/12", "example.org/en/1", "block"),
             "http://example.org": ("example.org", "", None, "allow"), "x://b.org/z": ("b.org", "/z", "org/", "allow"),
@@ -192,7 +226,19 @@ def test_chat_turns_read_back(spark):
         return f"{len(said)} turns: " + " ".join(text for _, text in said)
 
     assert chat_format.format_conversations(rows, rewriting).first()["rewrites"]
+
+    def rewriting_midway(said):
+        """Says how many turns there are, but only while there are 40 to 49."""
+        return (f"{len(said)}: " if 40 <= len(said) < 50 else "") + " ".join(text for _, text in said)
+
+    def numbered(said):
+        return "".join(f"{i}. {text}\n" for i, (_, text) in enumerate(said))
+
     long = [("user", str(i)) for i in range(100)]
+    assert chat_format.turn_ends(long[:60], rewriting_midway) is None
+    ends = chat_format.turn_ends(long, numbered)
+    a, b = chat_format.text_span(long, 42, ends[41], ends[42], numbered)
+    assert numbered(long)[a:b] == "42"
     ends = chat_format.turn_ends(long, chat_format.marked_turns)
     assert ends[-1] == len(chat_format.marked_turns(long)) and len(ends) == 100
 
