@@ -1,11 +1,20 @@
 """Steps that must stay small however large the tables grow, on made-up rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tiercast.operators.ranking import LookupPlan, group_lists
+from tiercast.plans import models
 from tiercast.plans.tiers import CASCADE
 
 
+def test_equal_parties_are_few_points_of_the_same_weight(spark, monkeypatch):
+    monkeypatch.setattr(models, "PARTY_POINTS", 50)
+    rows = spark.range(1000).select(F.when(F.col("id") < 900, 1).when(F.col("id") < 999, 2).otherwise(3).alias("adults"))
+    got = models.weighted_points(rows, ["adults"]).groupBy("adults").agg(F.count("*"), F.sum("weight")).collect()
+    assert {r[0]: r[1:] for r in got} == {1: (45, pytest.approx(900)), 2: (5, pytest.approx(99)), 3: (1, 1.0)}
+
+
 def test_lists_of_one_lookup_stay_where_they_are(spark):
     long = spark.range(60, numPartitions=3).selectExpr(
         "id", "0 AS lookup_no", "0 AS group_no", "1 AS pos", "5 AS cluster", "spark_partition_id() AS part")
