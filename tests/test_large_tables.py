@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tiercast.operators.ranking import LookupPlan, group_lists
-from tiercast.plans import models
+from tiercast.plans import cascade, models
 from tiercast.plans.tiers import CASCADE
 
 
@@ -20,3 +20,8 @@ def test_lists_of_one_lookup_stay_where_they_are(spark):
         "id", "0 AS lookup_no", "0 AS group_no", "1 AS pos", "5 AS cluster", "spark_partition_id() AS part")
     got = group_lists(long, LookupPlan(CASCADE)).select("part", F.spark_partition_id().alias("now"), "gpos").collect()
     assert len(got) == 60 and all(r["part"] == r["now"] and r["gpos"] == 1 for r in got)
+
+
+def test_ordered_place_holds_from_the_first_tier_on(spark):
+    place = cascade.ordered_place(F.lit(4), F.lit(6))
+    assert spark.range(1).select(place).head()[0] == [None] * 7 + [4, 4]
