@@ -22,6 +22,24 @@ def test_lists_of_one_lookup_stay_where_they_are(spark):
     assert len(got) == 60 and all(r["part"] == r["now"] and r["gpos"] == 1 for r in got)
 
 
+def _lists(spark):
+    """One request: tier 0 lists clusters 1 and 2, tier 2 lists 3 and 2, where 3 weighs most."""
+    return spark.createDataFrame([(7, 0, 1, 1, 5), (7, 0, 2, 2, 3), (7, 2, 1, 3, 9), (7, 2, 2, 2, 3)],
+                                 "id long, group_no int, gpos int, cluster int, weight long").select(
+        "*", F.col("weight").cast("decimal(38,0)").alias("rank_value"), F.lit(float(cascade.SCALE_W1)).alias("scale"))
+
+
+def test_places_in_every_prefix_come_from_one_list_per_request(spark):
+    def places(booked):
+        truth = spark.createDataFrame([(7, booked)], "id long, truth int")
+        return [tuple(r)[1:] for r in cascade.booked_places(_lists(spark), truth).collect()]
+
+    assert places(2) == [([None, 2, 2] + [2] * 6, [None] + [2] * 8)]
+    assert places(3) == [([None] * 3 + [1] * 6, [None] * 3 + [3] * 6)]
+    assert places(1) == [([None, 1, 1] + [3] * 6, [None] + [1] * 8)]
+    assert places(9) == []
+
+
 def test_ordered_place_holds_from_the_first_tier_on(spark):
     place = cascade.ordered_place(F.lit(4), F.lit(6))
     assert spark.range(1).select(place).head()[0] == [None] * 7 + [4, 4]
