@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tiercast.operators.ranking import LookupPlan, group_lists
-from tiercast.plans import cascade, models
+from tiercast.plans import cascade, destination_map, models
 from tiercast.plans.tiers import CASCADE
 
 
@@ -43,3 +43,15 @@ def test_places_in_every_prefix_come_from_one_list_per_request(spark):
 def test_ordered_place_holds_from_the_first_tier_on(spark):
     place = cascade.ordered_place(F.lit(4), F.lit(6))
     assert spark.range(1).select(place).head()[0] == [None] * 7 + [4, 4]
+
+
+def test_requests_meet_short_lists_instead_of_whole_maps(spark):
+    stored = spark.sql("SELECT 10 AS srch_destination_id, map('50/500', array(4, 2), '*', array(2, 9, 4, 1, 7, 6, 8)) AS lists")
+    asked = spark.createDataFrame([(1, 10, 50, 500), (2, 10, 50, 501), (3, 11, 50, 500)],
+                                  "id long, srch_destination_id int, hotel_country int, hotel_market int")
+    got = destination_map.answer_requests(asked, stored)
+    assert sorted(map(tuple, got.collect())) == [
+        (1, 1, 4, "50/500"), (1, 2, 2, "50/500"), (1, 3, 9, "*"), (1, 4, 1, "*"), (1, 5, 7, "*"),
+        (2, 1, 2, "*"), (2, 2, 9, "*"), (2, 3, 4, "*"), (2, 4, 1, "*"), (2, 5, 7, "*")]
+    joined = got._jdf.queryExecution().analyzed().toString()
+    assert joined.index("Join") < joined.index("explode(lists")

@@ -41,13 +41,17 @@ def answer_requests(requests: DataFrame, stored: DataFrame, n: int = 5) -> DataF
     later repeats of a cluster go, the first `n` stay. A missing marker is an empty list; a request
     whose destination isn't stored gets no rows."""
 
-    def entries(key: Column, name: Column) -> Column:
-        return F.transform(F.coalesce(F.try_element_at("lists", key), F.array().cast("array<int>")),
-                           lambda c: F.struct(c.alias("cluster"), name.alias("marker")))
+    # lists hold no cluster twice, so the first n of each are enough; no request carries a whole map along
+    lists = stored.select(DEST, F.explode("lists").alias("marker", "list")).withColumn("list", F.slice("list", 1, n))
+    everywhere = lists.where(F.col("marker") == EVERYWHERE).select(DEST, F.col("list").alias("everywhere"))
+    own = lists.where(F.col("marker") != EVERYWHERE).withColumnRenamed("list", "own")
 
-    own, everywhere = F.coalesce(marker(), F.lit("")), F.lit(EVERYWHERE)
-    found = (requests.join(stored, DEST)
-             .select("id", F.concat(entries(own, own), entries(everywhere, everywhere)).alias("all")))
+    def entries(found: str, name: Column) -> Column:
+        return F.transform(F.coalesce(found, F.array().cast("array<int>")), lambda c: F.struct(c.alias("cluster"), name.alias("marker")))
+
+    found = (requests.select("id", DEST, marker().alias("marker")).join(own, [DEST, "marker"], "left")
+             .join(everywhere, DEST, "left")
+             .select("id", F.concat(entries("own", F.col("marker")), entries("everywhere", F.lit(EVERYWHERE))).alias("all")))
     first = F.filter("all", lambda e, i: F.array_position(F.col("all.cluster"), e["cluster"]) == i + 1)
     return (found.select("id", F.posexplode(F.slice(first, 1, n)).alias("at", "e"))
             .select("id", (F.col("at") + 1).alias("pos"), "e.cluster", "e.marker"))
