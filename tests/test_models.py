@@ -126,3 +126,12 @@ def test_line_resent_from_a_merged_file_counts_once(spark, small, tmp_path):
     ingest.upsert_weights(spark, history, lines.where(F.col("file_name") == name), root)
     stepwise = ingest.upsert_weights(spark, history, lines, root).agg(F.sum("rows")).head()[0]
     assert stepwise == history.count() + ingest.valid_rows(lines).count()
+
+
+def test_random_parts_hold_every_row_once_without_sorting(spark):
+    rows = spark.range(2000)
+    parts = models.random_parts(rows, [0.5, 0.25, 0.25])
+    found = [{r["id"] for r in p.collect()} for p in parts]
+    assert sum(map(len, found)) == 2000 == len(set.union(*found))
+    assert 900 < len(found[0]) < 1100 and 420 < len(found[1]) < 580
+    assert "Sort" not in parts[0]._jdf.queryExecution().toString()
