@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tiercast import session
 from tiercast.operators.ranking import LookupPlan, group_lists
 from tiercast.plans import cascade, destination_map, models
 from tiercast.plans.tiers import CASCADE
@@ -55,3 +56,14 @@ def test_requests_meet_short_lists_instead_of_whole_maps(spark):
         (2, 1, 2, "*"), (2, 2, 9, "*"), (2, 3, 4, "*"), (2, 4, 1, "*"), (2, 5, 7, "*")]
     joined = got._jdf.queryExecution().analyzed().toString()
     assert joined.index("Join") < joined.index("explode(lists")
+
+
+def test_shuffle_partitions_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 10)
+    key = "spark.sql.shuffle.partitions"
+    before = int(spark.conf.get(key))
+    with session.sized_shuffles(spark.range(95), spark.range(10)):
+        assert int(spark.conf.get(key)) == 11
+    with session.sized_shuffles(spark.range(1)):
+        assert int(spark.conf.get(key)) == before
+    assert int(spark.conf.get(key)) == before

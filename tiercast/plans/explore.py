@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.dates import parse_stay_date
 from tiercast.functions.weights import exact_sum_parts, exact_sum_total, w0_scaled, w1_scaled
 from tiercast.plans import sinks
-from tiercast.session import run_dir
+from tiercast.session import run_dir, sized_shuffles
 from tiercast.sources.tables import NUMERIC_COLUMNS, SEARCH_LOG_COLUMNS, search_log
 
 DEST_KEY = ["srch_destination_id", "hotel_country", "hotel_market"]
@@ -270,8 +270,10 @@ def booking_discount_sum(spark: SparkSession, data_dir: str, click_share: float
 def dedup_search_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rows (all 24 columns, nulls equal) with their number of copies; writes the
     de-duplicated history table."""
-    distinct = search_log(spark, data_dir).groupBy(*SEARCH_LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    return sinks.write_parquet(distinct, f"{run_dir(spark, 'dedup_search_log')}/history")
+    log = search_log(spark, data_dir)
+    distinct = log.groupBy(*SEARCH_LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    with sized_shuffles(log):
+        return sinks.write_parquet(distinct, f"{run_dir(spark, 'dedup_search_log')}/history")
 
 
 def with_row_ids(df: DataFrame) -> DataFrame:
