@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tiercast import session
 from tiercast.operators.ranking import LookupPlan, group_lists
-from tiercast.plans import cascade, destination_map, models
+from tiercast.plans import cascade, destination_map, models, sessions
 from tiercast.plans.tiers import CASCADE
 
 
@@ -67,3 +67,12 @@ def test_shuffle_partitions_follow_the_rows(spark, monkeypatch):
     with session.sized_shuffles(spark.range(1)):
         assert int(spark.conf.get(key)) == before
     assert int(spark.conf.get(key)) == before
+
+
+def test_clicks_and_bookings_of_a_session_meet_without_a_join(spark):
+    log = spark.sql("""SELECT 1L AS user_id, 10 AS srch_destination_id, is_booking, hotel_cluster,
+        timestamp_ntz'2014-01-01 10:00:00' + make_dt_interval(0, 0, minute) AS date_time
+        FROM VALUES (0, 5, 0), (0, 5, 0), (0, 6, 20), (1, 5, 10), (1, 7, 30), (1, 8, 90) AS t(is_booking, hotel_cluster, minute)""")
+    got = sessions.booked_after_clicks(log)
+    assert sorted(map(tuple, got.collect())) == [(5, 5, 1, 1.0), (5, 7, 1, 1.0), (6, 7, 1, 1.0)]
+    assert "Join" not in got._jdf.queryExecution().analyzed().toString()

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tiercast.session import materialize, sized_shuffles
 from tiercast.sources.tables import search_log
 
 SEARCH = ["user_id", "srch_destination_id"]
@@ -30,20 +31,28 @@ def booked_after_clicks(log: DataFrame) -> DataFrame:
     ends = sessions(known.select(*SEARCH, "date_time", "is_booking", "hotel_cluster")).groupBy(*session, "hotel_cluster").agg(
         F.min(F.when(F.col("is_booking") == 0, F.col("date_time"))).alias("first_click"),
         F.max(F.when(F.col("is_booking") == 1, F.col("date_time"))).alias("last_booking"))
-    clicks = ends.where("first_click IS NOT NULL").select(*session, F.col("hotel_cluster").alias("clicked"), "first_click")
-    bookings = ends.where("last_booking IS NOT NULL").select(*session, F.col("hotel_cluster").alias("booked"), "last_booking")
-    # a session has at most as many rows on each side as there are clusters
-    pairs = clicks.join(bookings, session).where("first_click < last_booking")
-    per_click = pairs.groupBy(*session, "clicked").agg(F.collect_set("booked").alias("booked"))
-    counts = per_click.groupBy("clicked").agg(F.count(F.lit(1)).alias("all"))
-    return (per_click.select("clicked", F.explode("booked").alias("booked")).groupBy("clicked", "booked")
-            .agg(F.count(F.lit(1)).alias("sessions")).join(counts, "clicked")
-            .select("clicked", "booked", "sessions", (F.col("sessions") / F.col("all")).alias("share")))
+
+    def entries(time: str) -> Column:
+        return F.collect_list(F.when(F.col(time).isNotNull(), F.struct("hotel_cluster", F.col(time).alias("time")))).alias(time)
+
+    # both lists have at most as many entries as there are clusters
+    clicks = ends.groupBy(*session).agg(entries("first_click"), entries("last_booking")).select(
+        F.explode("first_click").alias("click"), "last_booking")
+    later = F.filter("last_booking", lambda b: b["time"] > F.col("click.time"))
+    supported = clicks.select(F.col("click.hotel_cluster").alias("clicked"), later.alias("later")).where(F.size("later") > 0)
+    # the null stands for a booking of any cluster
+    booked = F.explode(F.concat(F.col("later.hotel_cluster"), F.array(F.lit(None).cast("int"))))
+    counts = supported.select("clicked", booked.alias("booked")).groupBy("clicked", "booked").agg(
+        F.count(F.lit(1)).alias("sessions"))
+    any_booked = F.max(F.when(F.col("booked").isNull(), F.col("sessions"))).over(Window.partitionBy("clicked"))
+    return counts.withColumn("share", F.col("sessions") / any_booked).where(F.col("booked").isNotNull())
 
 
 def clicked_then_booked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters booked after others were looked at, over the whole log."""
-    return booked_after_clicks(search_log(spark, data_dir))
+    log = search_log(spark, data_dir)
+    with sized_shuffles(log):
+        return materialize(booked_after_clicks(log), "clicked_then_booked")
 
 
 # Reference SQL (DuckDB).
