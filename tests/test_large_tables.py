@@ -69,6 +69,13 @@ def test_shuffle_partitions_follow_the_rows(spark, monkeypatch):
     assert int(spark.conf.get(key)) == before
 
 
+def test_entries_are_shuffled_before_the_sums_of_all_prefixes(spark):
+    truth = spark.createDataFrame([(7, 2)], "id long, truth int")
+    plan = cascade.booked_places(_lists(spark), F.broadcast(truth))._jdf.queryExecution().executedPlan().toString()
+    # the plan is written from its last step down: below the lowest sum lie all shuffles
+    assert plan.rindex("sum(") < plan.index("Exchange")
+
+
 def test_clicks_and_bookings_of_a_session_meet_without_a_join(spark):
     log = spark.sql("""SELECT 1L AS user_id, 10 AS srch_destination_id, is_booking, hotel_cluster,
         timestamp_ntz'2014-01-01 10:00:00' + make_dt_interval(0, 0, minute) AS date_time
