@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tiercast.operators.ranking import Lookup, LookupPlan, attach, build_lookups, group_lists, merge_first
 from tiercast.plans import sinks
 from tiercast.plans.tiers import TIER_A, TIER_A_SQL, TIER_B1, TIER_B2, TIER_B_SQL, TIER_USER_LEAK, TIER_USER_LEAK_SQL
+from tiercast.session import materialize, sized_shuffles
 from tiercast.sources.tables import search_log, search_requests
 
 CITY = "user_location_city"
@@ -49,6 +50,12 @@ def recommend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     country ranked by how many distinct finer keys hold the cluster."""
     log = search_log(spark, data_dir).withColumn("dkey", distance_key())
     requests = search_requests(spark, data_dir).withColumn("dkey", distance_key())
+    with sized_shuffles(log, requests):
+        return materialize(counted_recommendations(log, requests), "recommend_counts")
+
+
+def counted_recommendations(log: DataFrame, requests: DataFrame) -> DataFrame:
+    """`recommend_counts` for any log and requests that have the distance key `dkey`."""
     first = _lists(log, requests, [Lookup("city_dkey", (CITY, "dkey"), "rows", k=5, order="plain"),
                                    Lookup("dest_market", DEST_KEY, "rows", k=10, order="plain")], 0, "counts")
     # one row per distinct finer key: counting rows then counts the distinct keys
