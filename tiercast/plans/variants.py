@@ -127,8 +127,14 @@ def prefer_first_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def three_way_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: tier A, user-leak and tier B lists side by side as text."""
-    requests = search_requests(spark, data_dir)
-    lists = _lists(search_log(spark, data_dir), requests, [TIER_A, TIER_USER_LEAK, TIER_B1, TIER_B2], 0, "compare")
+    log, requests = search_log(spark, data_dir), search_requests(spark, data_dir)
+    with sized_shuffles(log, requests):
+        return materialize(lists_side_by_side(log, requests), "three_way_compare")
+
+
+def lists_side_by_side(log: DataFrame, requests: DataFrame) -> DataFrame:
+    """(id, a, u, b): the lists of tier A, the user leak and tier B as text, for every request."""
+    lists = _lists(log, requests, [TIER_A, TIER_USER_LEAK, TIER_B1, TIER_B2], 0, "compare")
 
     def joined(g: int) -> F.Column:
         entries = F.array_sort(F.collect_list(F.when(F.col("group_no") == g, F.struct("gpos", "cluster"))))
