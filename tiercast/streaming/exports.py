@@ -28,9 +28,12 @@ from tiercast.sources.history_lines import file_day
 LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 
 
-def export_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Export lines with `source`, the input file each came in."""
-    return (spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+def export_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1,
+                  bytes_per_trigger: int | None = None) -> DataFrame:
+    """Export lines with `source`, the input file each came in. A micro-batch takes `files_per_trigger`
+    files or, if given, as many as fill `bytes_per_trigger`."""
+    limit = ("maxBytesPerTrigger", bytes_per_trigger) if bytes_per_trigger else ("maxFilesPerTrigger", files_per_trigger)
+    return (spark.readStream.schema(LINES_SCHEMA).option(*limit)
             .option("basePath", landing).parquet(landing)
             .select("file_name", "line_no", "line", F.col("_metadata.file_path").alias("source")))
 
@@ -45,12 +48,13 @@ def daily_counts(rows: DataFrame, max_late_days: int = 10) -> DataFrame:
 
 
 def run_ingest_stream(spark: SparkSession, landing: str, root: str, checkpoint: str | None = None,
-                      files_per_trigger: int = 1, max_late_days: int = 10) -> None:
-    """Process every file available in `landing` (available-now trigger) and stop."""
+                      files_per_trigger: int = 1, max_late_days: int = 10, bytes_per_trigger: int | None = None) -> None:
+    """Process every file available in `landing` (available-now trigger) and stop. Every micro-batch looks for
+    copies in all lines before it, so a backlog of many small files is best taken by `bytes_per_trigger`."""
     def process(batch: DataFrame, _: int) -> None:
         append_lines(spark, batch, root, extra={"daily": lambda rows: daily_counts(rows, max_late_days)})
 
-    query = (export_stream(spark, landing, files_per_trigger).writeStream
+    query = (export_stream(spark, landing, files_per_trigger, bytes_per_trigger).writeStream
              .foreachBatch(process)
              .option("checkpointLocation", checkpoint or f"{root}/checkpoint")
              .trigger(availableNow=True)
