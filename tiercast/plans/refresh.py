@@ -17,7 +17,7 @@ from tiercast.plans.cascade import SCALE_W1, cascade_lists, cascade_recommendati
 from tiercast.plans.explore import DEST_KEY
 from tiercast.plans.ingest import BatchTable, ingest_history_lines
 from tiercast.plans.tiers import CASCADE_TIERS
-from tiercast.session import materialize, stable_dir
+from tiercast.session import materialize, sized_shuffles, stable_dir
 from tiercast.sources.tables import SEARCH_LOG_COLUMNS, search_log, search_requests
 
 
@@ -81,9 +81,10 @@ def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     changed. A list already published is not published again; all changed lists are returned."""
     history, requests = search_log(spark, data_dir), search_requests(spark, data_dir)
     exports = ingest_history_lines(spark, data_dir).select(*SEARCH_LOG_COLUMNS)
-    changed = materialize(changed_lists(requests, cascade_recommendations(history, requests),
-                                        cascade_recommendations(history.unionByName(exports), requests)),
-                          "refresh_recommendations")
+    with sized_shuffles(history, exports, requests):
+        changed = materialize(changed_lists(requests, cascade_recommendations(history, requests),
+                                            cascade_recommendations(history.unionByName(exports), requests)),
+                              "refresh_recommendations")
     published = BatchTable(spark, stable_dir(spark, "published_lists", data_dir))
     earlier = published.read("lists")
     fresh = changed if earlier is None else changed.join(earlier, changed.columns, "left_anti")
