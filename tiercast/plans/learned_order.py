@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tiercast.plans.cascade import cascade_lists
 from tiercast.plans.holdout import split
 from tiercast.plans.tiers import CASCADE_TIERS
-from tiercast.session import materialize
+from tiercast.session import materialize, sized_shuffles
 from tiercast.sources.tables import search_log, search_requests
 
 FEATURES = ["nearness"] + [f"{kind}_{tier}" for tier in CASCADE_TIERS for kind in ("place", "share")]
@@ -73,4 +73,6 @@ def recommend_by_model(history: DataFrame, requests: DataFrame, n: int = 5) -> D
 
 def recommend_learned_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five clusters per request in the order learned from the log's own later bookings."""
-    return recommend_by_model(search_log(spark, data_dir), search_requests(spark, data_dir))
+    history, requests = search_log(spark, data_dir), search_requests(spark, data_dir)
+    with sized_shuffles(history, requests):
+        return materialize(recommend_by_model(history, requests), "recommend_learned_order")
