@@ -16,7 +16,7 @@ from tiercast.operators.evaluate import reciprocal_ranks
 from tiercast.operators.ranking import (CLUSTER, LookupPlan, aggregate_sets, attach, group_lists, merge_first,
                                         rank_lookups)
 from tiercast.plans.tiers import CASCADE
-from tiercast.session import materialize
+from tiercast.session import materialize, sized_shuffles
 from tiercast.sources.tables import search_log
 
 
@@ -54,7 +54,8 @@ def backtest(log: DataFrame) -> DataFrame:
         ranked = materialize(rank_lookups(total, plan), "backtest_ranked", ["lookup_no"])
         start = cutoff
         asked = requests.where(F.col("quarter").isin(cutoff, _next_quarter(cutoff)))
-        top = merge_first(group_lists(attach(asked, total, ranked, plan), plan))
+        # a lookup lists a cluster once, so five entries of each are enough for the first five of all
+        top = merge_first(group_lists(attach(asked, total, ranked.where(F.col("pos") <= 5), plan), plan))
         ranks = reciprocal_ranks(top, asked.select("id", F.col(CLUSTER).alias("truth")))
         scores.append(materialize(ranks.join(asked.select("id", "quarter"), "id").groupBy("quarter").agg(
             F.count(F.lit(1)).alias("requests"), F.avg("rr").alias("score"))
@@ -73,4 +74,6 @@ def _next_quarter(day):
 
 def quarterly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to rebuild the recommender: its score in every quarter, fresh and a quarter old."""
-    return backtest(search_log(spark, data_dir))
+    log = search_log(spark, data_dir)
+    with sized_shuffles(log):
+        return materialize(backtest(log), "quarterly_backtest")
