@@ -1,7 +1,8 @@
 """Models and the cascade's extensions: hand-made rows, and properties that hold on any log."""
 
 import pytest
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.classification import LogisticRegression, OneVsRest, RandomForestClassificationModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -59,6 +60,14 @@ def test_top_classes_take_the_smaller_class_on_ties(spark):
     assert [(r["pos"], r["cluster"], r["share"]) for r in got] == [(1, 1, 0.4), (2, 3, 0.4), (3, 0, 0.2)]
 
 
+def test_one_product_finds_the_class_of_the_one_vs_rest_model(spark):
+    rows = spark.range(300).selectExpr("double(id % 3) AS label", "double(id % 3 + id % 5) AS a", "double(id % 7) AS b")
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+    model = OneVsRest(classifier=LogisticRegression(maxIter=5)).fit(rows)
+    found = model.transform(rows).select("prediction", models.best_class(model, ["a", "b"]).alias("best")).collect()
+    assert all(r["best"] == r["prediction"] for r in found) and len({r["best"] for r in found}) > 1
+
+
 def test_models_of_three_clusters(spark, small, tmp_path):
     log = search_log(spark, small)
     top = [r[0] for r in log.where("is_booking = 1").groupBy("hotel_cluster").count().orderBy(F.desc("count")).head(3)]
