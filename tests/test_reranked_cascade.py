@@ -1,8 +1,10 @@
 """Per-key models inside the cascade: they may only reorder, and they help where a feature tells clusters apart."""
 
 import datetime as dt
+import threading
 
 from micro import history
+from tiercast.operators.ranking import LookupPlan
 from tiercast.plans import reranked_cascade
 
 
@@ -36,3 +38,22 @@ def test_models_reorder_lists_and_gain_where_a_feature_decides(spark, monkeypatc
         assert (r["requests"], r["eligible"], r["plain_map5"]) == (40, 40, 0.75)
     assert got["forest"]["map5"] == got["boosted"]["map5"] == 1.0
     assert got["naive_bayes"]["map5"] > 0.75
+
+
+def test_kinds_of_models_train_at_the_same_time(spark, monkeypatch):
+    order = spark.createDataFrame([("D", 1, 2, 5)], "tier string, id long, pos int, cluster int")
+    fronts = spark.createDataFrame([(7, [5], [1.0])], "place int, clusters array<int>, shares array<double>")
+    all_three = threading.Barrier(3, timeout=30)
+
+    def trained(*_, **__):
+        all_three.wait()
+        return order
+
+    for name in ("nb_rerank", "forest_rerank", "boosted_rerank"):
+        monkeypatch.setattr(reranked_cascade, name, trained)
+    monkeypatch.setattr(reranked_cascade, "list_fronts", lambda *_: fronts)
+    monkeypatch.setattr(reranked_cascade, "fit_bins", lambda *_: None)
+    got = reranked_cascade.rerankers(order, order, order, order, LookupPlan(reranked_cascade.CASCADE))
+    no = reranked_cascade.TIER_NO
+    assert {kind: tuple(places.head()) for kind, places in got.items()} == {
+        "naive_bayes": (1, no["C"], 5, 2), "forest": (1, no["C"], 5, 2), "boosted": (1, no["D"], 5, 2)}

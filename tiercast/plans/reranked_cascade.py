@@ -9,6 +9,7 @@ what the order alone is worth.
 from __future__ import annotations
 
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,8 +64,9 @@ def put_in_order(lists: DataFrame, moved: DataFrame) -> DataFrame:
 
 def rerankers(history: DataFrame, requests: DataFrame, stats: DataFrame, ranked: DataFrame,
               plan: LookupPlan) -> dict[str, DataFrame]:
-    """For each kind of model, the new places of the list entries it reorders:
-    (id, lookup_no, cluster, place)."""
+    """For each kind of model, the new places of the list entries it reorders, as a written table:
+    (id, lookup_no, cluster, place). The kinds don't depend on each other and train at the same time, as
+    many of their steps are too short to fill a cluster."""
 
     def fronts(tier: str, reach: Reach) -> DataFrame:
         return list_fronts(stats, ranked, plan, tier, reach)
@@ -73,15 +75,23 @@ def rerankers(history: DataFrame, requests: DataFrame, stats: DataFrame, ranked:
         return order.select("id", tier_no.alias("lookup_no"), "cluster", F.col("pos").alias("place"))
 
     destination = F.lit(TIER_NO["C"])
-    pairs = fronts("C", NAIVE_BAYES["C"]).select("*", F.posexplode("clusters").alias("rank", "hotel_cluster"))
-    bayes = nb_rerank(history, requests, cands=pairs.drop("clusters", "shares"))
-    forest = forest_rerank(history, requests, k=FOREST["C"].k, cands=fronts("C", FOREST["C"]))
-    boosted = boosted_rerank(history, requests, {t: list(plan.lookups[TIER_NO[t]].keys) for t in BOOSTED},
-                             fit_bins(history, 16), k=max(r.k for r in BOOSTED.values()),
-                             lists={t: fronts(t, reach) for t, reach in BOOSTED.items()})
-    tier_no = reduce(lambda c, t: c.when(F.col("tier") == t, TIER_NO[t]), BOOSTED, F)
-    return {"naive_bayes": places(bayes, destination), "forest": places(forest, destination),
-            "boosted": places(boosted, tier_no)}
+
+    def bayes() -> DataFrame:
+        pairs = fronts("C", NAIVE_BAYES["C"]).select("*", F.posexplode("clusters").alias("rank", "hotel_cluster"))
+        return places(nb_rerank(history, requests, cands=pairs.drop("clusters", "shares")), destination)
+
+    def forest() -> DataFrame:
+        return places(forest_rerank(history, requests, k=FOREST["C"].k, cands=fronts("C", FOREST["C"])), destination)
+
+    def boosted() -> DataFrame:
+        order = boosted_rerank(history, requests, {t: list(plan.lookups[TIER_NO[t]].keys) for t in BOOSTED},
+                               fit_bins(history, 16), k=max(r.k for r in BOOSTED.values()),
+                               lists={t: fronts(t, reach) for t, reach in BOOSTED.items()})
+        return places(order, reduce(lambda c, t: c.when(F.col("tier") == t, TIER_NO[t]), BOOSTED, F))
+
+    kinds = {"naive_bayes": bayes, "forest": forest, "boosted": boosted}
+    with ThreadPool(len(kinds)) as pool:
+        return dict(zip(kinds, pool.map(lambda train: materialize(train(), "rerank_places"), kinds.values(), chunksize=1)))
 
 
 def compare_rerankers(log: DataFrame) -> DataFrame:
@@ -100,7 +110,6 @@ def compare_rerankers(log: DataFrame) -> DataFrame:
     plain = score(lists).select(F.col("map5").alias("plain_map5"))
     rows = []
     for name, moved in rerankers(history, requests, stats, ranked, plan).items():
-        moved = materialize(moved, "rerank_places")
         eligible = moved.agg(F.count_distinct("id").alias("eligible"))
         # one row each
         rows.append(score(put_in_order(lists, moved)).crossJoin(eligible).select(
