@@ -76,7 +76,8 @@ def test_models_of_three_clusters(spark, small, tmp_path):
 
     forests = models.forest_one_vs_all(spark, str(tmp_path), trees=3, depth=3).collect()
     assert {r["cluster"] for r in forests} == set(top) and sum(r["positives"] for r in forests) == n
-    assert RandomForestClassificationModel.load(forests[0]["model_path"]).getNumTrees == 3
+    saved = RandomForestClassificationModel.load(forests[0]["model_path"])
+    assert saved.getNumTrees == 3 and saved.getCacheNodeIds()
 
     predicted = models.one_vs_rest_lr(spark, str(tmp_path)).collect()
     assert len({r["id"] for r in predicted}) == len(predicted) == n
